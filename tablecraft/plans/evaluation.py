@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.metrics import auc_from_counts, score_bucket, score_counts
 from tablecraft.operators.windows import running_totals
 from tablecraft.sources.tables import table
 
 CUT = 0.5
-SCORE_BUCKETS = 4096
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,22 +87,14 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _score_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(score, pos, neg) per distinct score of labelled, scored rows."""
-    s = scored_documents(spark, folder).where(F.col("actual").isNotNull() & F.col("score").isNotNull())
-    return s.groupBy("score").agg(
-        F.count(F.when(F.col("actual") == 1, 1)).alias("pos"),
-        F.count(F.when(F.col("actual") != 1, 1)).alias("neg"),
-    )
-
-
-def _bucket(col: str) -> F.Column:
-    return F.floor(F.col(col) * SCORE_BUCKETS)
+    return score_counts(scored_documents(spark, folder), "score", "actual")
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """(threshold, fpr, tpr): +inf first, then every distinct score in descending order."""
     counts = _score_counts(spark, folder)
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.lit(1).alias("__one"))
-    cum = running_totals(counts, "score", ["pos", "neg"], _bucket("score"), descending=True)
+    cum = running_totals(counts, "score", ["pos", "neg"], score_bucket(), descending=True)
 
     def rate(num: str, den: str) -> F.Column:
         return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
@@ -121,12 +113,7 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a random positive outscores a random negative, ties counting one half."""
-    counts = _score_counts(spark, folder)
-    cum = running_totals(counts, "score", ["neg"], _bucket("score"))
-    wins = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") * 0.5)
-    return cum.agg(F.sum(wins).alias("w"), F.sum("pos").alias("P"), F.sum("neg").alias("N")).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("w") / (F.col("P") * F.col("N"))).cast("double").alias("auc")
-    )
+    return auc_from_counts(_score_counts(spark, folder))
 
 
 # ---------------------------------------------------------------- DuckDB statements
