@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.hashing import fold_of, unit_hash
 from tablecraft.session import fresh_folder
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import spread, table
 
 TEST_FRACTION = 0.2
 SEED = 42
@@ -353,7 +353,7 @@ def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """
     from tablecraft.functions.text import tokens
 
-    docs = table(spark, folder, "documents").where(F.col("lang").isNotNull()).select(F.col("lang").alias("class"), tokens("text").alias("t"))
+    docs = spread(table(spark, folder, "documents")).where(F.col("lang").isNotNull()).select(F.col("lang").alias("class"), tokens("text").alias("t"))
     words = docs.select("class", F.explode("t").alias("term"))
     counts = words.groupBy("class", "term").agg(F.count(F.lit(1)).alias("n")).cache()
     class_docs = docs.groupBy("class").agg(F.count(F.lit(1)).alias("docs"))

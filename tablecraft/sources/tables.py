@@ -12,3 +12,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [table(spark, folder, n) for n in names]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than that.
+
+    For tables of few, large rows (documents, web pages) a small file is one
+    scan task, yet each row costs real CPU (tokenising, regular expressions).
+    A large table already scans in at least as many tasks and is left alone,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
