@@ -18,7 +18,7 @@ from tablecraft.functions.fixed_width import SPARK_TYPES, Field, parse_field, pa
 from tablecraft.operators.relational import bounded_broadcast
 from tablecraft.operators.windows import assign_consecutive_ids
 from tablecraft.session import stable_folder
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import spread, table
 
 MAX_LAYOUT_FIELDS = 10_000
 
@@ -54,7 +54,7 @@ def accepted_and_rejected(decoded: DataFrame, key: list[str]) -> tuple[DataFrame
 def survey_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted decoded lines (no ids): the searchable documents."""
     fields = kept_fields(table(spark, folder, "survey_layout"))
-    accepted, _ = accepted_and_rejected(decode_records(table(spark, folder, "survey_lines"), fields), ["line_id"])
+    accepted, _ = accepted_and_rejected(decode_records(spread(table(spark, folder, "survey_lines")), fields), ["line_id"])
     return accepted
 
 
@@ -66,7 +66,7 @@ def decode_survey_documents(spark: SparkSession, folder: str, target: str | None
     """
     target = target or stable_folder(spark, "survey_load")
     fields = kept_fields(table(spark, folder, "survey_layout"))
-    decoded = decode_records(table(spark, folder, "survey_lines"), fields)
+    decoded = decode_records(spread(table(spark, folder, "survey_lines")), fields)
     accepted, rejected = accepted_and_rejected(decoded, ["line_id"])
     docs = assign_consecutive_ids(accepted, "line_id", "doc_id").select("doc_id", "line_id", *[f.name for f in fields])
     schema = docs.schema
