@@ -45,3 +45,19 @@ def file_listing(spark: SparkSession, root: str) -> DataFrame:
     """(path, name, length, modified) of every non-hidden file under ``root``, without reading contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "length", "modificationTime")
     return files.select("path", F.element_at(F.split("path", "/"), -1).alias("name"), "length", F.col("modificationTime").alias("modified"))
+
+
+def file_inventory(spark: SparkSession, root: str, expected: DataFrame) -> DataFrame:
+    """Files under ``root`` set against the ``name`` column of ``expected``.
+
+    One row per name seen on either side: path and length when stored,
+    ``expected`` and ``missing`` (expected but not stored) flags.
+    """
+    stored = file_listing(spark, root).select("name", "path", "length")
+    wanted = expected.select("name").distinct().withColumn("expected", F.lit(True))
+    joined = stored.join(wanted, "name", "full")
+    return joined.select(
+        "name", "path", "length",
+        F.coalesce("expected", F.lit(False)).alias("expected"),
+        (F.col("expected").isNotNull() & F.col("path").isNull()).alias("missing"),
+    )
