@@ -33,7 +33,8 @@ def _zip_lines(batches):
                         out["member"].append(info.filename)
                         out["line_no"].append(i)
                         out["line"].append(line)
-        yield pd.DataFrame(out)
+        if out["path"]:
+            yield pd.DataFrame(out)
 
 
 def gzip_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -96,3 +96,21 @@ def test_bout_reports(spark, request, which, name):
 def test_document_label_gaps(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches(text.document_label_gaps(spark, folder), folder, text.DOCUMENT_LABEL_GAPS_SQL)
+
+
+def test_table_rows_merge_row_groups(spark):
+    # Made-up page: a header row, a two-row group sharing a tbody id, padded and empty cells, an unclosed cell.
+    html = (
+        "<table><tr><th> Name </th><th>Result</th></tr>"
+        "<tbody id='b1'><tr><td>Ann</td><td> win </td></tr><tr><td></td><td>round 2</td></tr></tbody>"
+        "<tbody><tr><td>Bo<td>loss</tr></tbody></table>"
+    )
+    df = spark.createDataFrame([(7, "http://h.example/", html), (8, "http://h.example/", None)], "page_id bigint, url string, html string")
+    got = [(r.page_id, r.row_no, r.row_group, list(r.cells)) for r in pages.table_rows_of_pages(df).orderBy("row_no").collect()]
+    assert got == [(7, 1, None, ["Name", "Result"]), (7, 2, "b1", ["Ann", "win", "round 2"]), (7, 3, None, ["Bo", "loss"])]
+
+
+def test_extract_html_table_rows_reads_every_page(spark, odd_dir):
+    rows = pages.extract_html_table_rows(spark, odd_dir).collect()
+    src = duckdb_frame(odd_dir, "SELECT count(*) AS n FROM pages WHERE html ILIKE '%<tr%'")
+    assert (len(rows) == 0) == (int(src.n[0]) == 0)
