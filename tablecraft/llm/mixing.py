@@ -93,7 +93,8 @@ def mix_sources(
     misfit = F.abs(F.col("size") - F.col("left"))
     last = open_docs.where(misfit < F.col("left")).groupBy("source_key").agg(F.min(F.struct(misfit.alias("misfit"), "rank", "id")).alias("last"))
     ends = state.select("source_key", "full_rank").join(last.select("source_key", F.struct("last.rank", "last.id").alias("last")), "source_key", "left")
-    drawn = ranked.join(ends, "source_key", "left")
+    # Stored, so that both sides of the join are plain reads: Spark can then send the small one everywhere or split a large source.
+    drawn = ranked.join(stored(ends, "source-ends"), "source_key", "left")
     chosen = (F.col("rank") < F.col("full_rank")) | F.struct("rank", "id").eqNullSafe(F.col("last"))
     extra = F.when(F.coalesce(chosen, F.lit(False)) & (F.col("part") > 0), 1).otherwise(0)
     copies = F.least(F.col("whole") + extra, F.lit(most_repeats)).cast("int")
