@@ -1,5 +1,4 @@
-"""Relational building blocks: bounded broadcasts, top-k, set differences,
-tagged unions and ranks that stay distributed."""
+"""Relational building blocks: top-k, set differences, tagged unions and ranks that stay distributed."""
 
 from __future__ import annotations
 
@@ -8,20 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its row count is within ``max_rows``.
-
-    Larger inputs are returned unchanged, so the planner falls back to a shuffle
-    join (sort-merge, re-planned by AQE with skew splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact duplicate removal, over all or the named columns."""
     return (df.select(*cols) if cols else df).distinct()

@@ -62,9 +62,9 @@ def _gather(image: Column, side: int, source) -> Column:
 
 
 def augment_images(images: DataFrame, side: int = 8) -> DataFrame:
-    """Train images plus one flipped, one zoomed and one sheared copy each.
+    """Train images plus one zoomed and one sheared copy each, and a flipped copy of about half of them.
 
-    Zoom factor (1 to 1.3) and shear (−0.3 to 0.3) come from hashes of the
+    The choice of images to flip, zoom factor (1 to 1.3) and shear (−0.3 to 0.3) come from hashes of the
     image id; sampling is nearest-pixel and uncovered pixels are 0.
     """
     train = images.where(unit_hash("vec_id") >= TEST_FRACTION)
@@ -81,9 +81,10 @@ def augment_images(images: DataFrame, side: int = 8) -> DataFrame:
     def sheared(r, c):
         return r, F.round(c - shear * (r - centre))
 
+    flipped = train.where(unit_hash("vec_id", 303) < 0.5)
     variants = [
         train.select("vec_id", F.lit("original").alias("variant"), "image", "label"),
-        train.select("vec_id", F.lit("flip").alias("variant"), _gather(F.col("image"), side, flip).alias("image"), "label"),
+        flipped.select("vec_id", F.lit("flip").alias("variant"), _gather(F.col("image"), side, flip).alias("image"), "label"),
         train.select("vec_id", F.lit("zoom").alias("variant"), _gather(F.col("image"), side, zoomed).alias("image"), "label"),
         train.select("vec_id", F.lit("shear").alias("variant"), _gather(F.col("image"), side, sheared).alias("image"), "label"),
     ]

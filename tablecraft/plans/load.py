@@ -85,7 +85,7 @@ def _dangling_rows(name: str, tables: dict[str, DataFrame]) -> int:
 
 def load_sales_database(spark: SparkSession, folder: str) -> DataFrame:
     """Load the seven sales tables (replacing the previous load) and report rows, duplicate keys and orphans."""
-    target = stable_folder(spark, "sales_database")
+    target = stable_folder(spark, "sales_database", folder)
     read = load_tables(spark, folder, target)
     tables = {name: spark.read.parquet(f"{target}/{name}") for name in DECLARED}
     report = []

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tablecraft.functions.money import line_net, round_money
 from tablecraft.operators.relational import (
     above_average,
-    bounded_broadcast,
     dedupe_copies,
     top_distinct_values,
     top_k,
@@ -86,7 +85,7 @@ def _shipped_orders_with_employee(spark: SparkSession, folder: str) -> DataFrame
         .where(F.col("shipped_date").isNotNull() & F.col("employee_id").isNotNull())
         .select("order_id", "employee_id", "ship_country", "shipped_date")
     )
-    employees = bounded_broadcast(table(spark, folder, "employees").select("employee_id", "first_name", "last_name"))
+    employees = table(spark, folder, "employees").select("employee_id", "first_name", "last_name")
     subtotals = subtotals_by_order(table(spark, folder, "order_details"), keep_decimal=True)
     return orders.join(subtotals, "order_id").join(employees, "employee_id")
 
@@ -113,13 +112,13 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     products = table(spark, folder, "products")
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     return products.where(F.col("discontinued") == 0).join(categories, "category_id").select(*products.columns, "category_name")
 
 
 def extended_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Detail lines with product name and round(net, 2); repeats stay."""
-    products = bounded_broadcast(table(spark, folder, "products").select("product_id", "product_name"))
+    products = table(spark, folder, "products").select("product_id", "product_name")
     return (
         table(spark, folder, "order_details")
         .join(products, "product_id")
@@ -137,13 +136,13 @@ def _year_lines(spark: SparkSession, folder: str, date_col: str, year: int, orde
         .where(in_date_range(date_col, f"{year}-01-01", f"{year}-12-31"))
         .select("order_id", *order_cols)
     )
-    products = bounded_broadcast(table(spark, folder, "products").select("product_id", "product_name", "category_id"))
+    products = table(spark, folder, "products").select("product_id", "product_name", "category_id")
     return table(spark, folder, "order_details").join(orders, "order_id").join(products, "product_id")
 
 
 def category_product_sales(spark: SparkSession, folder: str, year: int = 1997) -> DataFrame:
     """Sum of rounded line amounts per category and product name, by order date."""
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     return (
         _year_lines(spark, folder, "order_date", year, [])
         .join(categories, "category_id")
@@ -158,7 +157,7 @@ def category_product_sales_distinct(spark: SparkSession, folder: str, year: int
     The de-duplication groups by columns that include ``order_id``; it follows
     the join on ``order_id``, so it reuses that hash partitioning.
     """
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     lines = _year_lines(spark, folder, "order_date", year, []).withColumn("extended_price", F.round(line_net(), 2))
     distinct_lines = lines.dropDuplicates(
         ["order_id", "product_id", "product_name", "unit_price", "quantity", "discount", "extended_price"]
@@ -172,7 +171,7 @@ def category_product_sales_distinct(spark: SparkSession, folder: str, year: int
 
 def category_quarter_product_sales(spark: SparkSession, folder: str, year: int = 1997) -> DataFrame:
     """round(sum(net), 2) per category, product name and ship quarter."""
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     return (
         _year_lines(spark, folder, "shipped_date", year, ["shipped_date"])
         .join(categories, "category_id")
@@ -184,7 +183,7 @@ def category_quarter_product_sales(spark: SparkSession, folder: str, year: int =
 
 def category_quarter_sales(spark: SparkSession, folder: str, year: int = 1997) -> DataFrame:
     """round(sum(net), 2) per category and ship quarter, from unrounded lines."""
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     return (
         _year_lines(spark, folder, "shipped_date", year, ["shipped_date"])
         .join(categories, "category_id")
@@ -217,12 +216,12 @@ def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id", F.col("company_name").alias("customer_company_name"),
         "address", "city", "region", "postal_code", "country",
     )
-    employees = bounded_broadcast(
+    employees = (
         table(spark, folder, "employees").select(
             "employee_id", F.concat_ws(" ", "first_name", "last_name").alias("sales_person")
         )
     )
-    products = bounded_broadcast(table(spark, folder, "products").select("product_id", "product_name"))
+    products = table(spark, folder, "products").select("product_id", "product_name")
     return (
         table(spark, folder, "order_details")
         .join(orders, "order_id")
@@ -249,8 +248,8 @@ def supplier_continent(col: str = "country"):
 
 def stock_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Units in stock per category and supplier continent (first matching rule wins)."""
-    suppliers = bounded_broadcast(table(spark, folder, "suppliers").select("supplier_id", "country"))
-    categories = bounded_broadcast(table(spark, folder, "categories").select("category_id", "category_name"))
+    suppliers = table(spark, folder, "suppliers").select("supplier_id", "country")
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
     return (
         table(spark, folder, "products")
         .join(suppliers, "supplier_id")
@@ -293,7 +292,7 @@ def products_above_average(spark: SparkSession, folder: str) -> DataFrame:
 def employee_hierarchy_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Employees whose manager reference dangles or points at themselves."""
     emp = table(spark, folder, "employees").select("employee_id", "reports_to").where(F.col("reports_to").isNotNull())
-    managers = bounded_broadcast(table(spark, folder, "employees").select(F.col("employee_id").alias("reports_to")).distinct())
+    managers = table(spark, folder, "employees").select(F.col("employee_id").alias("reports_to")).distinct()
     missing = emp.join(managers, "reports_to", "left_anti").withColumn("problem", F.lit("missing_manager"))
     self_managed = emp.where(F.col("reports_to") == F.col("employee_id")).withColumn("problem", F.lit("self_manager"))
     return missing.unionByName(self_managed).select("employee_id", "reports_to", "problem")
@@ -439,3 +438,17 @@ WHERE reports_to IS NOT NULL AND reports_to NOT IN (SELECT employee_id FROM empl
 UNION ALL
 SELECT employee_id, reports_to, 'self_manager' FROM employees WHERE reports_to = employee_id
 """
+
+
+CATEGORY_STOCK_LIST_SQL = """
+SELECT DISTINCT c.category_name, p.product_name, p.quantity_per_unit, p.units_in_stock, p.discontinued
+FROM products p JOIN categories c USING (category_id)
+WHERE p.discontinued = 0
+"""
+
+
+def category_stock_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct current products per category with pack size and units in stock."""
+    products = table(spark, folder, "products").where(F.col("discontinued") == 0)
+    categories = table(spark, folder, "categories").select("category_id", "category_name")
+    return products.join(categories, "category_id").select("category_name", "product_name", "quantity_per_unit", "units_in_stock", "discontinued").distinct()

@@ -9,29 +9,24 @@ block offsets rather than a global sort (see ``assign_consecutive_ids``).
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.fixed_width import SPARK_TYPES, Field, parse_field, parse_mmddyyyy, raw_field
-from tablecraft.operators.relational import bounded_broadcast
 from tablecraft.operators.windows import assign_consecutive_ids
-from tablecraft.session import stable_folder
+from tablecraft.session import path_exists, stable_folder
 from tablecraft.sources.tables import spread, table
 
-MAX_LAYOUT_FIELDS = 10_000
-
 # Survey code labels; codes for "don't know" and "refused" map to NULL.
 GENERAL_HEALTH_LABELS = {"1": "Excellent", "2": "Very good", "3": "Good", "4": "Fair", "5": "Poor", "7": None, "9": None}
 SEX_LABELS = {"1": "Male", "2": "Female", "9": None}
 
 
 def kept_fields(layout: DataFrame) -> list[Field]:
-    """The layout's kept fields in question order (a small, bounded metadata table)."""
-    rows = layout.where(F.col("keep") == "Yes").orderBy("question").limit(MAX_LAYOUT_FIELDS + 1).collect()
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ValueError("layout has too many kept fields")
+    """The layout's kept fields in question order (metadata: one row per field of a record)."""
+    rows = layout.where(F.col("keep") == "Yes").orderBy("question").collect()
     return [Field(r.variable_name, r.start_column, r.field_length, r.value_type, r.implied_decimals or 0) for r in rows]
 
 
@@ -64,7 +59,7 @@ def decode_survey_documents(spark: SparkSession, folder: str, target: str | None
     Returns the documents read back with their schema, so later steps start
     from the written files rather than recomputing the decode.
     """
-    target = target or stable_folder(spark, "survey_load")
+    target = target or stable_folder(spark, "survey_load", folder)
     fields = kept_fields(table(spark, folder, "survey_layout"))
     decoded = decode_records(spread(table(spark, folder, "survey_lines")), fields)
     accepted, rejected = accepted_and_rejected(decoded, ["line_id"])
@@ -75,69 +70,51 @@ def decode_survey_documents(spark: SparkSession, folder: str, target: str | None
     return spark.read.schema(schema).json(f"{target}/documents")
 
 
-def survey_incremental_load(spark: SparkSession, folder: str, target: str | None = None, files_per_batch: int = 64,
-                            stop_after_batches: int | None = None) -> DataFrame:
+LOADED_CHUNKS = "source_file string, first_id long, lines long, attempt string"
+
+
+def survey_incremental_load(spark: SparkSession, folder: str, target: str | None = None, stop_after_chunks: int | None = None) -> DataFrame:
     """Load chunk files in name order, continuing ids across chunks and resuming after a stop.
 
-    Each batch of chunk files is decoded and written to its own folder
-    (overwriting any half-written attempt), then a progress record with the
-    batch's chunks and last id is written. A restart reads the progress
-    records, skips completed chunks and continues from the last id, so every
-    accepted line is stored exactly once. ``stop_after_batches`` ends the run
-    early, as an interrupted run would.
+    One job decodes all chunks that are not loaded yet into a folder of its own
+    and numbers the accepted lines within their chunk. A record per chunk then
+    makes it part of the load: it names the chunk's first id and that folder.
+    Lines without a record don't count, so a stop at any point neither loses nor
+    repeats a line. Progress belongs to one input folder. ``stop_after_chunks``
+    ends a run early, as an interruption would.
     """
-    target = target or stable_folder(spark, "survey_incremental")
+    target = target or stable_folder(spark, "survey_incremental", folder)
     fields = kept_fields(table(spark, folder, "survey_layout"))
     lines = table(spark, folder, "survey_lines")
-    chunks = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
-    done, last_id, batch_no = _read_progress(spark, f"{target}/progress")
-    pending = [c for c in chunks if c not in done]
-    runs = 0
-    for i in range(0, len(pending), files_per_batch):
-        if stop_after_batches is not None and runs >= stop_after_batches:
-            break
-        batch = pending[i : i + files_per_batch]
-        decoded = decode_records(lines.where(F.col("source_file").isin(batch)), fields, keep=["line_id", "source_file"])
-        accepted, rejected = accepted_and_rejected(decoded, ["line_id", "source_file"])
-        numbered = _number_within_batch(accepted, last_id)
-        numbered.write.mode("overwrite").parquet(f"{target}/documents/batch={batch_no:08d}")
-        rejected.write.mode("overwrite").parquet(f"{target}/rejects/batch={batch_no:08d}")
-        written = spark.read.parquet(f"{target}/documents/batch={batch_no:08d}").agg(F.max("doc_id")).first()[0]
-        last_id = written if written is not None else last_id
-        record = {"batch": batch_no, "chunks": batch, "last_id": last_id}
-        spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{target}/progress/batch={batch_no:08d}"
-        )
-        batch_no += 1
-        runs += 1
-    try:
-        return spark.read.parquet(f"{target}/documents").select("line_id", "source_file", "doc_id")
-    except Exception:  # nothing loaded yet
+    loaded = _loaded_chunks(spark, target)
+    pending = lines.join(loaded, "source_file", "left_anti")
+    chunks = [r[0] for r in pending.select("source_file").distinct().orderBy("source_file").collect()][:stop_after_chunks]
+    if chunks:
+        if stop_after_chunks is not None:
+            pending = pending.where(F.col("source_file") <= chunks[-1])
+        attempt = uuid.uuid4().hex
+        accepted, rejected = accepted_and_rejected(decode_records(pending, fields, keep=["line_id", "source_file"]), ["line_id", "source_file"])
+        in_chunk = Window.partitionBy("source_file").orderBy("line_id")
+        accepted.withColumn("number", F.row_number().over(in_chunk)).write.parquet(f"{target}/documents/attempt={attempt}")
+        rejected.write.parquet(f"{target}/rejects/attempt={attempt}")
+        counts = {r["source_file"]: r["count"] for r in spark.read.parquet(f"{target}/documents/attempt={attempt}").groupBy("source_file").count().collect()}
+        next_id = loaded.agg(F.coalesce(F.max(F.col("first_id") + F.col("lines")), F.lit(1))).first()[0]
+        records = []
+        for chunk in chunks:
+            records.append((chunk, next_id, counts.get(chunk, 0), attempt))
+            next_id += counts.get(chunk, 0)
+        spark.createDataFrame(records, LOADED_CHUNKS).coalesce(1).write.mode("append").parquet(f"{target}/chunks")
+    if not path_exists(spark, f"{target}/documents"):
         return spark.createDataFrame([], "line_id bigint, source_file string, doc_id bigint")
+    documents = spark.read.parquet(f"{target}/documents").select("line_id", "source_file", "number", F.col("attempt").cast("string"))
+    records = _loaded_chunks(spark, target)
+    return documents.join(records, ["source_file", "attempt"]).select("line_id", "source_file", (F.col("first_id") + F.col("number") - 1).alias("doc_id"))
 
 
-def _read_progress(spark: SparkSession, path: str) -> tuple[set, int, int]:
-    try:
-        records = [json.loads(r.value) for r in spark.read.text(path).collect()]
-    except Exception:  # no progress yet
-        return set(), 0, 0
-    done = {c for r in records for c in r["chunks"]}
-    last_id = max((r["last_id"] for r in records), default=0)
-    next_batch = max((r["batch"] for r in records), default=-1) + 1
-    return done, last_id, next_batch
-
-
-def _number_within_batch(accepted: DataFrame, last_id: int) -> DataFrame:
-    """Ids last_id+1.. in (source_file, line_id) order: per-file offsets plus a row number in the file."""
-    counts = accepted.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source_file", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    in_file = Window.partitionBy("source_file").orderBy("line_id")
-    return accepted.join(bounded_broadcast(offsets), "source_file").select(
-        "line_id", "source_file",
-        (F.lit(last_id) + F.col("__offset") + F.row_number().over(in_file)).cast("bigint").alias("doc_id"),
-        *[c for c in accepted.columns if c not in ("line_id", "source_file")],
-    )
+def _loaded_chunks(spark: SparkSession, target: str) -> DataFrame:
+    if not path_exists(spark, f"{target}/chunks"):
+        return spark.createDataFrame([], LOADED_CHUNKS)
+    return spark.read.schema(LOADED_CHUNKS).parquet(f"{target}/chunks")
 
 
 def survey_column_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,9 +144,7 @@ def survey_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
     lines = table(spark, folder, "survey_lines").select(
         "line_id", F.when(raw.rlike("^[0-9]+$"), raw.try_cast("int")).alias("state_code")
     )
-    states = bounded_broadcast(
-        table(spark, folder, "nation").select(F.col("n_nationkey").alias("state_code"), F.col("n_name").alias("state_name"))
-    )
+    states = table(spark, folder, "nation").select(F.col("n_nationkey").alias("state_code"), F.col("n_name").alias("state_name"))
     return lines.join(states, "state_code", "left").select("line_id", "state_code", "state_name")
 
 

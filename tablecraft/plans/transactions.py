@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.hashing import fold_of, split_label, unit_hash
 from tablecraft.operators import features, profiling, quality
 from tablecraft.operators.relational import count_unique, value_counts
+from tablecraft.session import fresh_folder
 from tablecraft.sources.tables import table
 
 PRODUCT_CODES = ["W", "C", "R", "H", "S"]
@@ -82,8 +83,12 @@ def approx_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every transaction with ``valid`` and its reasons; ``quality.split_valid`` separates rejects."""
-    return quality.validate_records(
+    """Every transaction with ``valid`` and its reasons.
+
+    Valid and rejected rows are written to folders of their own (valid=true and
+    valid=false), and the result reads both.
+    """
+    marked = quality.validate_records(
         transactions(spark, folder),
         ["transaction_id"],
         required=["transaction_amt", "product_cd", "card1", "card4", "card6"],
@@ -94,6 +99,9 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
             "card6": CARD_TYPES,
         },
     )
+    path = fresh_folder(spark, "validated-transactions")
+    marked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path).select(*marked.columns)
 
 
 def collapse_rare_cards(spark: SparkSession, folder: str, max_count: int = 100) -> DataFrame:

@@ -8,6 +8,7 @@ without that setting gets a private scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,9 +69,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stable_folder(spark: SparkSession, purpose: str) -> str:
-    """A fixed folder under the shared root, reused across runs (for restartable jobs)."""
-    path = f"{shared_root(spark)}/{purpose}"
+def stable_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """A fixed folder under the shared root for one job over one input, reused across runs (for restartable jobs)."""
+    path = f"{shared_root(spark)}/{purpose}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark can reach; other errors are raised."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "path string, member string, line_no int, line string"
 
 
+def _lines(text: str) -> list[str]:
+    """Cut at line ends only, as Spark's text source does; form feeds and other separators stay in the line."""
+    lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+    return lines[:-1] if lines[-1] == "" else lines
+
+
 def _zip_lines(batches):
     for pdf in batches:
         out = {"path": [], "member": [], "line_no": [], "line": []}
@@ -28,7 +34,7 @@ def _zip_lines(batches):
                     if info.is_dir():
                         continue
                     text = archive.read(info).decode("latin-1")
-                    for i, line in enumerate(text.splitlines(), start=1):
+                    for i, line in enumerate(_lines(text), start=1):
                         out["path"].append(path)
                         out["member"].append(info.filename)
                         out["line_no"].append(i)

@@ -1,50 +1,39 @@
 """Append-only store of distinct links, fed by pages arriving as a stream.
 
 Pages are read with Structured Streaming's file source. Each micro-batch
-extracts its links, keeps the smallest page_id per link within the batch,
-removes links already stored (a left anti join against the store), and
-writes the rest as the batch's own partition ``batch=<id>`` of the store.
-
-Restarts: the checkpoint records which files each batch read and which
-batches committed. A batch that is replayed after a crash overwrites its own
-partition, so no link is lost or stored twice. The anti join reads only the
-partitions of earlier batches. ``first_page_id`` is the smallest page id
-holding the link among the pages seen up to the batch that stored it, which is
-its smallest id overall when pages arrive in page-id order.
+extracts its links with their smallest page_id and appends those that the store
+lacks, or holds with a larger page id, as the batch's own partition
+``batch=<id>``. Reading the store takes the smallest id per link, so it is exact
+in whatever order pages arrive.
+
+Restarts: the checkpoint records which files each batch read and which batches
+committed. A batch that is replayed after a crash overwrites its own partition,
+so no link is lost or stored twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecraft.plans.pages import links_of_pages
+from tablecraft.session import path_exists
 
+STORE_SCHEMA = "link string, first_page_id bigint, batch bigint"
 PAGES_SCHEMA = "page_id bigint, url string, html string"
 
 
-def _stored_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
-    local = "://" not in store or store.startswith("file:")
-    if local and not os.path.isdir(store.removeprefix("file:")):
-        return None
-    try:
-        stored = spark.read.parquet(store)
-    except Exception:  # an empty store has no files to infer a schema from
-        return None
-    return stored.where(F.col("batch") < batch_id).select("link")
-
-
 def store_new_links(store: str):
-    """foreachBatch handler: append the batch's links that the store does not hold yet."""
+    """foreachBatch handler: append the links that the store does not hold yet, or holds with a larger page id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        links = links_of_pages(batch).groupBy("link").agg(F.min("page_id").alias("first_page_id"))
-        stored = _stored_before(spark, store, batch_id)
-        fresh = links if stored is None else links.join(stored, "link", "left_anti")
+        fresh = links_of_pages(batch).groupBy("link").agg(F.min("page_id").alias("first_page_id"))
+        if path_exists(spark, store):
+            earlier = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("batch") < batch_id)
+            known = earlier.groupBy("link").agg(F.min("first_page_id").alias("known_page_id"))
+            fresh = fresh.join(known, "link", "left").where("known_page_id IS NULL OR first_page_id < known_page_id").drop("known_page_id")
         fresh.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
 
     return handle
@@ -68,4 +57,4 @@ def start_link_collector(
 
 def stored_links(spark: SparkSession, store: str) -> DataFrame:
     """The link table: one row per stored link."""
-    return spark.read.parquet(store).select("link", F.col("first_page_id").cast("bigint"))
+    return spark.read.schema(STORE_SCHEMA).parquet(store).groupBy("link").agg(F.min("first_page_id").alias("first_page_id"))

@@ -4,6 +4,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.plans import survey
 from tests.oracle import duckdb_frame
@@ -65,16 +66,28 @@ def test_decode_matches_hand_decoder(spark, request, which):
     assert spark.read.json(os.path.join(target, "rejects")).count() == len(rejects)
 
 
-def test_incremental_load_resumes(spark, mid_dir):
-    want, _ = decode_by_hand(mid_dir)
-    target = tempfile.mkdtemp(prefix="survey-inc-")
-    part = survey.survey_incremental_load(spark, mid_dir, target, files_per_batch=1, stop_after_batches=0)
-    assert part.count() == 0
-    full = survey.survey_incremental_load(spark, mid_dir, target, files_per_batch=1)
-    again = survey.survey_incremental_load(spark, mid_dir, target, files_per_batch=1)
-    got = sorted((r.line_id, r.doc_id) for r in again.collect())
-    assert got == sorted((d["line_id"], d["doc_id"]) for d in want)
-    assert full.count() == len(want)
+def ids_of(loaded):
+    return sorted((r.line_id, r.doc_id) for r in loaded.collect())
+
+
+def test_incremental_load_resumes_midway(spark, mid_dir, tmp_path):
+    # The table is cut anew into seven chunks, so that a stop can fall between them.
+    lines = spark.read.parquet(f"{mid_dir}/survey_lines.parquet")
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    chunk = F.concat(F.lit("chunk"), F.floor((F.col("line_id") - first) * 7 / (last - first + 1)))
+    lines.withColumn("source_file", chunk).write.parquet(str(tmp_path / "survey_lines.parquet"))
+    spark.read.parquet(f"{mid_dir}/survey_layout.parquet").write.parquet(str(tmp_path / "survey_layout.parquet"))
+    want = sorted((d["line_id"], d["doc_id"]) for d in decode_by_hand(mid_dir)[0])
+    part = ids_of(survey.survey_incremental_load(spark, str(tmp_path), stop_after_chunks=3))
+    assert 0 < len(part) < len(want) and part == want[: len(part)]
+    assert ids_of(survey.survey_incremental_load(spark, str(tmp_path))) == want
+    assert ids_of(survey.survey_incremental_load(spark, str(tmp_path))) == want
+
+
+def test_incremental_loads_of_two_folders_stay_apart(spark, small_dir, mid_dir):
+    for folder in (small_dir, mid_dir, small_dir):
+        want = sorted((d["line_id"], d["doc_id"]) for d in decode_by_hand(folder)[0])
+        assert ids_of(survey.survey_incremental_load(spark, folder)) == want
 
 
 def test_column_names(spark, mid_dir):
