@@ -19,8 +19,9 @@ Span = tuple[str, int, int]
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # The look-behinds only keep a failed run of digits from being tried again from each digit on.
-ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
+# They stand behind the first digit, so that the search can skip to digits.
+ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+CARD = re.compile(r"[0-9](?<![0-9]{2})(?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
@@ -91,10 +92,21 @@ DISGUISES = re.compile(
 SPELLED_WORD = re.compile(SPELLED, re.I)
 # A single digit word counts only beside a number and a dot, as in an IP address.
 LONE_DIGIT = re.compile(rf"(?<=[0-9]\.)(?:{SPELLED})\b|\b(?:{SPELLED})(?=\.[0-9])", re.I)
-# Cheap signs that a text may hold a disguise at all.
-HINTS = re.compile(
-    rf"[\[({{<] ?(?:at|@|dot|\.) ?[\])}}>]|[ _-]dot[ _-]|(?:\b(?:{SPELLED})\b[ ,-]{{1,2}}){{2}}|[0-9][oOlI][0-9]| @ ?\w|\w ?@ ", re.I
-)
+# Signs that a text may hold a disguise at all. Each is searched only where a cheaper test has passed.
+BRACKETED = re.compile(r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]")
+DOT_WORD = re.compile(r"[ _-]dot[ _-]")
+MIXED_DIGITS = re.compile(r"[0-9][oli][0-9]")
+SPACED_AT = re.compile(r" @ ?\w|\w ?@ ")
+SPELLED_PAIR = re.compile(rf"(?:\b(?:{SPELLED})\b[ ,-]{{1,2}}){{2}}")
+
+
+def may_be_disguised(text: str) -> bool:
+    low = text.lower()
+    if "dot" in low and DOT_WORD.search(low) or "@" in low and SPACED_AT.search(low) or BRACKETED.search(low) or MIXED_DIGITS.search(low):
+        return True
+    # Digit words in a row are parted by blanks, commas and hyphens.
+    words = low.replace(",", " ").replace("-", " ").split(" ")
+    return not DIGIT_WORDS.keys().isdisjoint(words) and SPELLED_PAIR.search(low) is not None
 
 
 @cache
@@ -154,8 +166,8 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
 
     Spans that touch one of ``plain`` are left out, so what is written openly keeps its place.
     """
-    odd = None if text.isascii() else _look_alike_pattern().search(text)
-    if not odd and not HINTS.search(text):
+    odd = not text.isascii() and not look_alikes().keys().isdisjoint(text)
+    if not odd and not may_be_disguised(text):
         return []
     tape = Tape(text)
     if odd:
