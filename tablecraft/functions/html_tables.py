@@ -74,3 +74,68 @@ def table_rows(html: str | None) -> list[tuple[str | None, list[str]]]:
         else:
             merged.append((group, list(cells)))
     return merged
+
+
+class NamedRow:
+    """One ``<tr>``: where it stands, its classes, its first link, and the text of each named cell (None if blank)."""
+
+    def __init__(self, table_class: str, group: str | None, classes: str):
+        self.table_class, self.group, self.classes = table_class, group, classes
+        self.link: str | None = None
+        self.cells: dict[str, str | None] = {}
+
+
+class _NamedRows(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.rows: list[NamedRow] = []
+        self.table_class, self.group = "", None
+        self.row: NamedRow | None = None
+        self.name: str | None = None
+        self.text: list[str] = []
+
+    def close_cell(self) -> None:
+        if self.row is not None and self.name is not None:
+            self.row.cells.setdefault(self.name, "".join(self.text).strip() or None)
+        self.name = None
+
+    def close_row(self) -> None:
+        self.close_cell()
+        self.row = None
+
+    def handle_starttag(self, tag, attrs):
+        values = dict(attrs)
+        if tag == "table":
+            self.close_row()
+            self.table_class, self.group = values.get("class") or "", None
+        elif tag == "tbody":
+            self.close_row()
+            self.group = values.get("id")
+        elif tag == "tr":
+            self.close_row()
+            self.row = NamedRow(self.table_class, self.group, values.get("class") or "")
+            self.rows.append(self.row)
+        elif tag == "td":
+            self.close_cell()
+            self.name, self.text = values.get("data-th"), []
+        elif tag == "a" and self.row is not None and self.row.link is None:
+            self.row.link = values.get("href")
+
+    def handle_endtag(self, tag):
+        if tag == "td":
+            self.close_cell()
+        elif tag in ("tr", "tbody", "table"):
+            self.close_row()
+
+    def handle_data(self, data):
+        if self.name is not None:
+            self.text.append(data)
+
+
+def named_rows(html: str | None) -> list[NamedRow]:
+    """All table rows of a page in order, with the cells that a ``data-th`` attribute names."""
+    parser = _NamedRows()
+    parser.feed(html or "")
+    parser.close()
+    parser.close_row()
+    return parser.rows

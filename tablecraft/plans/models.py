@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.hashing import fold_of, unit_hash
 from tablecraft.session import fresh_folder
-from tablecraft.sources.tables import spread, table
+from tablecraft.sources.tables import spread, stored, table
 
 TEST_FRACTION = 0.2
 SEED = 42
@@ -378,3 +378,66 @@ def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     priors.unionByName(terms).write.mode("overwrite").parquet(path)
     counts.unpersist()
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- Gaussian naive Bayes on vowels
+
+HELD_OUT_SOURCES = ("src2", "src8", "src14")
+VOWELS = "aeiou"
+SMOOTHING = 1e-9
+
+
+def vowel_shares(docs: DataFrame) -> DataFrame:
+    """Adds ``shares``: how often each plain vowel occurs per character of the text's words. Texts without words go."""
+    low = F.lower("text")
+    letters = F.length(F.regexp_replace(low, r"[^\p{L}\p{N}_]+", ""))
+    counts = [(F.length(low) - F.length(F.replace(low, F.lit(v), F.lit("")))) / F.col("letters") for v in VOWELS]
+    return docs.withColumn("letters", letters).where("letters > 0").withColumn("shares", F.array(*counts)).drop("letters")
+
+
+def gaussian_bayes_holdout(spark: SparkSession, folder: str, held_out: tuple[str, ...] = HELD_OUT_SOURCES) -> DataFrame:
+    """Language of the documents from held-out sources, by Gaussian naive Bayes on their vowels.
+
+    The model is one row per language: prior, means and variances. It is saved,
+    and travels to the documents as a single row that holds all languages.
+    """
+    docs = vowel_shares(spread(table(spark, folder, "documents")).where("lang IS NOT NULL").select("doc_id", "lang", "source", "text")).drop("text")
+    docs = stored(docs.withColumn("is_held_out", F.coalesce(F.col("source").isin(*held_out), F.lit(False))), "vowel-shares")
+    train = docs.where("NOT is_held_out")
+    share = [F.col("shares")[i] for i in range(len(VOWELS))]
+    widest, rows = train.agg(F.greatest(*[F.var_pop(s) for s in share]), F.count(F.lit(1))).first()
+    fitted = train.groupBy("lang").agg(
+        F.log(F.count(F.lit(1)) / F.lit(float(max(1, rows)))).alias("prior"),
+        F.array(*[F.avg(s) for s in share]).alias("means"),
+        F.array(*[F.var_pop(s) + SMOOTHING * (widest or 0.0) for s in share]).alias("variances"),
+    )
+    model = stored(fitted, "gaussian-bayes-model").agg(F.sort_array(F.collect_list(F.struct("lang", "prior", "means", "variances"))).alias("languages"))
+
+    def score(language):
+        terms = [
+            F.log(language["variances"][i]) + F.pow(share[i] - language["means"][i], F.lit(2.0)) / language["variances"][i] for i in range(len(VOWELS))
+        ]
+        return F.struct((language["prior"] - 0.5 * sum(terms[1:], terms[0])).alias("score"), language["lang"].alias("lang"))
+
+    scored = docs.where("is_held_out").crossJoin(model)
+    return scored.select("doc_id", "lang", F.array_max(F.transform("languages", score))["lang"].alias("predicted"))
+
+
+GAUSSIAN_BAYES_HOLDOUT_SQL = r"""
+WITH d AS (
+  SELECT doc_id, lang, coalesce(source IN ('src2', 'src8', 'src14'), false) AS held_out, lower(text) AS t,
+         length(regexp_replace(lower(text), '[^\p{L}\p{N}_]+', '', 'g')) AS n
+  FROM documents WHERE lang IS NOT NULL
+),
+s AS (
+  SELECT doc_id, lang, held_out, v, (length(t) - length(replace(t, v, ''))) / n AS x
+  FROM d, (SELECT unnest(['a', 'e', 'i', 'o', 'u']) AS v) WHERE n > 0
+),
+floor AS (SELECT max(x) * 1e-9 AS e FROM (SELECT var_pop(x) AS x FROM s WHERE NOT held_out GROUP BY v)),
+m AS (SELECT lang AS class, v, avg(x) AS mean, var_pop(x) + (SELECT e FROM floor) AS var, count(*) AS docs FROM s WHERE NOT held_out GROUP BY lang, v),
+scored AS (
+  SELECT doc_id, lang, class, ln(any_value(docs)) + sum(-0.5 * ln(var) - (x - mean) ** 2 / (2 * var)) AS score
+  FROM s JOIN m USING (v) WHERE held_out GROUP BY doc_id, lang, class
+)
+SELECT doc_id, lang, arg_max(class, score) AS predicted FROM scored GROUP BY doc_id, lang
+"""

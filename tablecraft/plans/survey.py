@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.fixed_width import SPARK_TYPES, Field, parse_field, parse_mmddyyyy, raw_field
+from tablecraft.functions.fixed_width import DIGITS, SPARK_TYPES, Field, parse_field, parse_mmddyyyy, raw_field
 from tablecraft.operators.windows import assign_consecutive_ids
 from tablecraft.session import path_exists, stable_folder
 from tablecraft.sources.tables import spread, table
@@ -179,3 +179,55 @@ def survey_bool_search(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("STATE") == 6) & (F.col("SEX") == 2) & F.col("AGE").between(30, 50) & (F.col("BMI") >= 25)
     )
     return docs.where(cond).select("line_id", "AGE", "BMI")
+
+
+def survey_layout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kept field: its decoded type, and its null share and distinct values over the lines that decode in full.
+
+    All fields are counted in one pass, as (field, value) pairs that combine before the shuffle.
+    """
+    layout = table(spark, folder, "survey_layout").where(F.col("keep") == "Yes")
+    fields = kept_fields(layout)
+    accepted, _ = accepted_and_rejected(decode_records(table(spark, folder, "survey_lines"), fields), ["line_id"])
+    cells = [F.struct(F.lit(f.name).alias("variable_name"), F.col(f.name).cast("string").alias("value")) for f in fields]
+    pairs = accepted.select(F.explode(F.array(*cells)).alias("p"))
+    values = pairs.groupBy("p.variable_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    stats = values.groupBy("variable_name").agg(
+        F.sum("n").alias("documents"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"), F.count("value").alias("distinct_values")
+    )
+    decoded_type = F.create_map(*[F.lit(x) for pair in SPARK_TYPES.items() for x in pair])[F.col("value_type")]
+    return layout.join(stats, "variable_name", "left").select(
+        "question", "variable_name", decoded_type.alias("decoded_type"), F.coalesce("documents", F.lit(0)).alias("documents"),
+        (F.col("nulls") / F.col("documents")).alias("null_share"), F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+    )
+
+
+def state_health_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted share of people in fair or poor health per state, over lines with a state, a weight and a health answer."""
+    raw = table(spark, folder, "survey_lines").select(
+        raw_field("record", 1, 2).alias("state"), raw_field("record", 65, 1).alias("health"), raw_field("record", 159, 10).alias("weight")
+    )
+    lines = raw.where(F.col("state").rlike(DIGITS) & F.col("weight").rlike(DIGITS) & F.col("health").isin(*"12345"))
+    weight = F.col("weight").cast("long")
+    sums = lines.groupBy(F.col("state").cast("int").alias("state_code")).agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum(weight).alias("total"), F.sum(F.when(F.col("health").isin("4", "5"), weight).otherwise(0)).alias("unwell")
+    )
+    states = table(spark, folder, "nation").select(F.col("n_nationkey").alias("state_code"), F.col("n_name").alias("state_name"))
+    share = F.when(F.col("total") > 0, F.col("unwell") / F.col("total"))
+    return sums.join(states, "state_code", "left").select(
+        "state_code", "state_name", "respondents", (F.col("total") / 1000).alias("weighted_respondents"), share.alias("fair_or_poor_share")
+    )
+
+
+STATE_HEALTH_ESTIMATES_SQL = """
+WITH raw AS (
+  SELECT trim(substr(record, 1, 2)) AS state, trim(substr(record, 65, 1)) AS health, trim(substr(record, 159, 10)) AS weight FROM survey_lines
+),
+good AS (
+  SELECT state::INT AS state_code, health, weight::BIGINT AS w FROM raw
+  WHERE regexp_full_match(state, '[0-9]+') AND regexp_full_match(weight, '[0-9]+') AND health IN ('1', '2', '3', '4', '5')
+)
+SELECT state_code, any_value(n_name) AS state_name, count(*) AS respondents, sum(w) / 1000 AS weighted_respondents,
+       CASE WHEN sum(w) > 0 THEN coalesce(sum(w) FILTER (health IN ('4', '5')), 0) / sum(w) END AS fair_or_poor_share
+FROM good LEFT JOIN nation ON n_nationkey = state_code GROUP BY state_code
+"""

@@ -8,13 +8,13 @@ lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.hashing import fold_of, split_label, unit_hash
 from tablecraft.operators import features, profiling, quality
 from tablecraft.operators.relational import count_unique, value_counts
-from tablecraft.session import fresh_folder
+from tablecraft.session import fresh_folder, stable_folder
 from tablecraft.sources.tables import table
 
 PRODUCT_CODES = ["W", "C", "R", "H", "S"]
@@ -275,3 +275,31 @@ WITH lv AS (SELECT list(DISTINCT product_cd ORDER BY product_cd) AS levels FROM
 SELECT transaction_id, list_transform(levels, lambda x: CASE WHEN x = product_cd THEN 1 ELSE 0 END) AS product_cd_onehot
 FROM card_transactions, lv
 """
+
+
+SAMPLE_ROWS = 5_000
+
+
+def draw_holdout_sample(spark: SparkSession, folder: str, rows: int = SAMPLE_ROWS, validation: float = 0.2) -> DataFrame:
+    """Exactly ``rows`` transactions in the order of a hash of their id, the first part of them for validation.
+
+    Spark keeps the top rows of each partition and merges those. The whole rows
+    are written to one folder per split and class, replacing an earlier sample.
+    """
+    order = [F.md5(F.concat(F.lit("42:"), F.col("transaction_id").cast("string"))), F.col("transaction_id")]
+    drawn = transactions(spark, folder).orderBy(*order).limit(rows)
+    # The windows run over the sample only.
+    place, size = F.row_number().over(Window.orderBy(*order)), F.count(F.lit(1)).over(Window.partitionBy())
+    sample = drawn.withColumn("split", F.when(place <= F.floor(size * F.lit(validation)), "validation").otherwise("train"))
+    path = f"{stable_folder(spark, 'holdout-sample', folder)}/rows"
+    sample.write.mode("overwrite").partitionBy("split", "is_fraud").parquet(path)
+    return spark.read.schema(sample.schema).parquet(path).select("transaction_id", "is_fraud", "split")
+
+
+DRAW_HOLDOUT_SAMPLE_SQL = """
+WITH s AS (
+  SELECT transaction_id, is_fraud, row_number() OVER (ORDER BY md5('42:' || transaction_id), transaction_id) AS place
+  FROM card_transactions QUALIFY place <= 5000
+)
+SELECT transaction_id, is_fraud, CASE WHEN place <= (SELECT count(*) // 5 FROM s) THEN 'validation' ELSE 'train' END AS split FROM s
+"""

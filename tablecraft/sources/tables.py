@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.session import fresh_folder
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
@@ -24,3 +26,20 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: work is not repeated, and lost executors cost nothing."""
+    path = f"{fresh_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def streamed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of its files, those that arrive later included."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(table(spark, folder, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A table may be one file or a folder of them. A pattern finds both; a plain file path would be taken as a folder.
+    return reader.parquet(path[:-1] + "[t]")
