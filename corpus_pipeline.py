@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.llm.exact_dedup import drop_copies
-from tablecraft.llm.frames import documents, stored
+from tablecraft.llm.frames import documents
 from tablecraft.llm.mixing import draw_mix
 from tablecraft.llm.packing import pack_corpus
 from tablecraft.llm.simhash import drop_similar
 from tablecraft.llm.toxicity import drop_toxic
+from tablecraft.sources.tables import stored
 
 STAGES = [
     ("toxicity", drop_toxic),

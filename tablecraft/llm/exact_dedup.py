@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import documents, stored, text_of, with_ids
+from tablecraft.llm.frames import documents, text_of, with_ids
+from tablecraft.sources.tables import stored
 
 BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 # Room for any 64-bit id below the length of a text in one number.

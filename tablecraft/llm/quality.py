@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import documents, held_out, labelled_sample, stored, text_of
+from tablecraft.llm.frames import documents, held_out, labelled_sample, text_of
 from tablecraft.llm.toxicity import fit_logistic
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import stored, table
 
 SIGNS = "|!*%&$#@<>{}=~^_\\"
 

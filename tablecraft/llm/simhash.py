@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import connected_components, documents, stored, text_of, with_ids
+from tablecraft.llm.frames import documents, text_of, with_ids
+from tablecraft.operators.components import connected_components
+from tablecraft.sources.tables import stored
 
 HASH_SEED = 42
 # Generator polynomial of the binary Golay code of length 23: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
