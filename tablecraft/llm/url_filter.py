@@ -15,9 +15,11 @@ Rule = tuple[str, str]
 PAGE_RULES: tuple[Rule, ...] = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 LONGEST_GRAM = 5
-# A string of characters is kept where it makes up this share of all positions, so at most
-# 1 / LEAST_SHARE strings of each length can be.
-LEAST_SHARE = 1e-5
+# Strings seen less often than this teach nothing about the next URL.
+LEAST_SEEN = 2
+# A string is frequent where it makes up this share of all positions, so at most
+# 1 / FREQUENT_SHARE strings of each length can be.
+FREQUENT_SHARE = 1e-5
 # Weight of the shorter context's probability, in characters.
 BACK_OFF = 4.0
 CHARACTERS = 128
@@ -56,16 +58,17 @@ def url_model(urls: DataFrame) -> DataFrame:
     """Log-probability ratios of characters after their context, from (address, accepted) rows.
 
     Two variable-order Markov models, of accepted and of rejected URLs, smooth
-    each context's counts with the next shorter context. Strings too rare to be
-    kept fall back to it. ``gain`` is what a string adds to the ratio of its own
+    each context's counts with the next shorter context. Strings seen only once
+    fall back to it; all others are kept, so the model grows with the URLs. ``gain`` is what a string adds to the ratio of its own
     ending, so the gains of all strings that end at a position sum up to the
-    ratio of the longest kept one.
+    ratio of the longest kept one. ``frequent`` marks the strings whose number is bounded.
     """
     grams = urls.select("accepted", F.explode(_grams(F.col("address"))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum(F.col("accepted").cast("long")).alias("yes"), F.sum((~F.col("accepted")).cast("long")).alias("no"))
     counts = stored(counts.withColumn("length", F.length("gram")), "grams")
     total = counts.where("length = 1").agg(F.coalesce(F.sum(F.col("yes") + F.col("no")), F.lit(0))).first()[0]
-    kept = counts.where(F.col("yes") + F.col("no") >= max(2.0, total * LEAST_SHARE))
+    seen_often = (F.col("yes") + F.col("no") >= total * FREQUENT_SHARE).alias("frequent")
+    kept = counts.where(F.col("yes") + F.col("no") >= LEAST_SEEN).select("*", seen_often)
 
     levels: list[DataFrame] = []
     for length in range(1, LONGEST_GRAM + 1):
@@ -81,19 +84,23 @@ def url_model(urls: DataFrame) -> DataFrame:
         own = own.withColumn("p_yes", (F.col("yes") + BACK_OFF * F.col("q_yes")) / (F.col("all_yes") + BACK_OFF))
         own = own.withColumn("p_no", (F.col("no") + BACK_OFF * F.col("q_no")) / (F.col("all_no") + BACK_OFF))
         gain = F.log(F.col("p_yes") / F.col("p_no")) - F.log(F.col("q_yes") / F.col("q_no"))
-        levels.append(stored(own.select("gram", "p_yes", "p_no", gain.alias("gain")), "url-model"))
-    return reduce(DataFrame.unionByName, levels).select("gram", "gain")
+        levels.append(stored(own.select("gram", "frequent", "p_yes", "p_no", gain.alias("gain")), "url-model"))
+    return reduce(DataFrame.unionByName, levels).select("gram", "gain", "frequent")
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Adds ``score`` to rows with a unique ``row`` and an ``address``: the mean log ratio of its characters, null where it has none.
 
-    The model is broadcast: LEAST_SHARE bounds it, whatever the number of URLs.
+    Frequent strings make up most of every URL. Their gains are broadcast, which
+    FREQUENT_SHARE bounds, and summed up where the URLs lie. Only the rare
+    strings of a URL are shuffled to the rest of the model, and none of them is hot.
     """
-    kept = [c for c in urls.columns if c != "address"]
-    grams = urls.select(*kept, F.length("address").alias("_length"), F.explode_outer(_grams(F.col("address"))).alias("gram"))
-    found = grams.join(F.broadcast(model), "gram", "left")
-    return found.groupBy(*kept, "_length").agg(F.sum("gain").alias("_sum")).withColumn("score", F.col("_sum") / F.col("_length")).drop("_sum", "_length")
+    grams = urls.select("row", F.explode(_grams(F.col("address"))).alias("gram"))
+    frequent, rare = F.broadcast(model.where("frequent").select("gram", "gain")), model.where("NOT frequent").select("gram", "gain")
+    near = grams.join(frequent, "gram").groupBy("row").agg(F.sum("gain").alias("gain"))
+    far = grams.join(frequent, "gram", "left_anti").join(rare, "gram").groupBy("row").agg(F.sum("gain").alias("gain"))
+    sums = near.unionByName(far).groupBy("row").agg(F.sum("gain").alias("_sum"))
+    return urls.join(sums, "row", "left").withColumn("score", F.col("_sum") / F.length("address")).drop("_sum", "address")
 
 
 def filter_urls(urls: DataFrame, rules: Sequence[Rule] = PAGE_RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
