@@ -13,6 +13,8 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecraft.operators.windows import column_values, exact_quantiles
+
 
 def _stack(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
@@ -27,31 +29,18 @@ def unpivot_row(df: DataFrame, prefixes: list[str], fields: list[str], name_col:
 
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std and variance, min, interpolated quartiles and max per column.
-
-    Quartiles use the exact ``percentile`` aggregate (linear interpolation at
-    (n - 1)p); its state grows with the number of distinct values, not rows.
-    """
+    """Count, mean, sample std and variance, min, exact interpolated quartiles and max per column."""
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.var_samp(x).alias(f"{c}__variance"),
-            F.min(x).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    one = df.agg(*aggs)
-    for c in cols:
-        one = one.withColumn(f"{c}__q25", F.col(f"{c}__q")[0]).withColumn(f"{c}__median", F.col(f"{c}__q")[1]).withColumn(
-            f"{c}__q75", F.col(f"{c}__q")[2]
-        )
-    fields = ["count", "mean", "std", "variance", "min", "q25", "median", "q75", "max"]
-    return unpivot_row(one, cols, fields, "column_name")
+        measures = (F.count(x), F.avg(x), F.stddev_samp(x), F.var_samp(x), F.min(x), F.max(x))
+        aggs += [m.alias(f"{c}__{name}") for name, m in zip(("count", "mean", "std", "variance", "min", "max"), measures)]
+    moments = unpivot_row(df.agg(*aggs), cols, ["count", "mean", "std", "variance", "min", "max"], "column_name")
+    quartiles = exact_quantiles(column_values(df, cols), "column_name", "x", [0.25, 0.5, 0.75])
+    q = F.col("quantiles")
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "variance", "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max"
+    )
 
 
 def profile_nulls(df: DataFrame) -> DataFrame:
@@ -177,18 +166,16 @@ def cumulative_histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, IQR, 1.5-IQR whiskers and outlier count per group.
 
-    Quartiles come from one grouped ``percentile``; whiskers need a second pass
-    over the rows against the per-group fences, joined by broadcast (one row
-    per group).
+    Whiskers need a second pass over the rows against the per-group fences.
     """
     x = F.col(col).cast("double")
     data = df.where(x.isNotNull()).select(by, x.alias("x"))
-    q = data.groupBy(by).agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).select(
-        by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    q = exact_quantiles(data, by, "x", [0.25, 0.5, 0.75]).select(
+        by, F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    fenced = data.join(F.broadcast(q), by).groupBy(by).agg(
+    fenced = data.join(q, by).groupBy(by).agg(
         F.min(F.when(F.col("x") >= lo_fence, F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= hi_fence, F.col("x"))).alias("upper_whisker"),
         F.count_if((F.col("x") < lo_fence) | (F.col("x") > hi_fence)).alias("outliers"),

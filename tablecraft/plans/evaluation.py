@@ -8,7 +8,7 @@ curve and AUC) leave such rows out, since they have no place in the order.
 Every measure starts from counts grouped by (actual, predicted) or by
 distinct score, so the scored table itself is never gathered anywhere.
 The curve and the AUC need running totals over the distinct scores; those
-come from ``running_totals`` with score buckets as blocks.
+come from ``running_totals`` over ranges of scores.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.operators.metrics import auc_from_counts, score_bucket, score_counts
+from tablecraft.operators.metrics import auc_from_counts, score_counts
 from tablecraft.operators.windows import running_totals
 from tablecraft.sources.tables import table
 
@@ -94,7 +94,7 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """(threshold, fpr, tpr): +inf first, then every distinct score in descending order."""
     counts = _score_counts(spark, folder)
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.lit(1).alias("__one"))
-    cum = running_totals(counts, "score", ["pos", "neg"], score_bucket(), descending=True)
+    cum = running_totals(counts, [F.desc("score")], ["pos", "neg"])
 
     def rate(num: str, den: str) -> F.Column:
         return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))

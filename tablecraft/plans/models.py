@@ -339,8 +339,6 @@ def fit_mlp(spark: SparkSession, folder: str, hidden: list[int] = MLP_HIDDEN) ->
 
 # ---------------------------------------------------------------- naive Bayes word model
 
-MAX_CLASSES = 10_000
-
 
 def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes of document language with add-one smoothing, written out as a table.
@@ -348,8 +346,8 @@ def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     The model is the table itself: per class a prior row (term '') and one
     row for every vocabulary token, computed from grouped counts. Tokens a
     class never uses get the smoothed floor ln(1 / (tokens in class + V)).
-    The class list is small and bounded (checked), so each vocabulary row
-    fans out to one row per class by an explode, not a join.
+    All classes with their token counts form a single row, which fans out each
+    vocabulary row to one row per class.
     """
     from tablecraft.functions.text import tokens
 
@@ -358,22 +356,13 @@ def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     counts = words.groupBy("class", "term").agg(F.count(F.lit(1)).alias("n")).cache()
     class_docs = docs.groupBy("class").agg(F.count(F.lit(1)).alias("docs"))
     class_tokens = counts.groupBy("class").agg(F.sum("n").alias("tokens"))
-    classes = class_docs.join(class_tokens, "class", "left").fillna(0, ["tokens"]).limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    total_docs = sum(r.docs for r in classes)
+    classes = stored(class_docs.join(class_tokens, "class", "left").fillna(0, ["tokens"]), "classes")
     vocab = counts.select("term").distinct()
-    v = vocab.count()
-    names = F.array(*[F.lit(r["class"]) for r in classes]) if classes else F.array().cast("array<string>")
-    denominators = spark.createDataFrame([(r["class"], float(r.tokens + v)) for r in classes], "class string, den double")
-    grid = vocab.select(F.explode(names).alias("class"), "term")
-    terms = (
-        grid.join(counts, ["class", "term"], "left")
-        .join(F.broadcast(denominators), "class")
-        .select("class", "term", F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("den")).alias("log_prob"))
-    )
-    priors = spark.createDataFrame([(r["class"], "", math.log(r.docs / total_docs)) for r in classes],
-                                   "class string, term string, log_prob double")
+    total_docs, v = classes.agg(F.sum("docs")).first()[0] or 1, vocab.count()
+    every_class = classes.agg(F.collect_list(F.struct("class", (F.col("tokens") + v).alias("den"))).alias("classes"))
+    grid = vocab.crossJoin(every_class).select("term", F.inline("classes"))
+    terms = grid.join(counts, ["class", "term"], "left").select("class", "term", F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("den")).alias("log_prob"))
+    priors = classes.select("class", F.lit("").alias("term"), F.log(F.col("docs") / F.lit(float(total_docs))).alias("log_prob"))
     path = fresh_folder(spark, "naive-bayes-model")
     priors.unionByName(terms).write.mode("overwrite").parquet(path)
     counts.unpersist()

@@ -117,9 +117,8 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
-    t = transactions(spark, folder)
-    levels = features.bounded_levels(t, "product_cd")
-    return t.select("transaction_id", features.one_hot_array("product_cd", levels).alias("product_cd_onehot"))
+    t = transactions(spark, folder).select("transaction_id", "product_cd")
+    return features.one_hot(t, "product_cd", "product_cd_onehot").drop("product_cd")
 
 
 def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:
