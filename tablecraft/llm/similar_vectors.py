@@ -123,8 +123,11 @@ def _partners(cells: Cells, cosine: float):
     """For each vector the pairs of blocks it must be compared in."""
     most = np.sqrt(2.0 - 2.0 * cosine) + SLACK
     near: dict[tuple[int, int, int], list[int]] = {}
+    in_group: dict[tuple[int, int], list[int]] = {}
     for label, width, cell in cells.blocks:
-        others = [c for k, w, c in cells.blocks if (k, w) == (label, width)]
+        in_group.setdefault((label, width), []).append(cell)
+    for label, width, cell in cells.blocks:
+        others = in_group[label, width]
         at = cells.centres.get((label, width))
         near[label, width, cell] = [
             c for c in others
