@@ -127,31 +127,29 @@ def _look_alike_pattern() -> re.Pattern[str]:
 
 
 class Tape:
-    """A text under rewriting: each character knows the source span it stands for and whether it was changed."""
+    """A text under rewriting: each character knows the source span it stands for."""
 
     def __init__(self, text: str):
         self.text, self.starts, self.ends = text, list(range(len(text))), list(range(1, len(text) + 1))
-        self.changed = [False] * len(text)
 
     def rewrite(self, pattern: re.Pattern[str], output) -> None:
         """Replaces each match by ``output(match)``; None leaves it as it is."""
-        text, starts, ends, changed, last = [], [], [], [], 0
+        text, starts, ends, last = [], [], [], 0
         for m in pattern.finditer(self.text):
             new = output(m)
             if new is None:
                 continue
             a, b = m.span()
             text += self.text[last:a], new
-            for mine, kept in ((starts, self.starts), (ends, self.ends), (changed, self.changed)):
+            for mine, kept in ((starts, self.starts), (ends, self.ends)):
                 mine += kept[last:a]
             # The first sign of the output takes the match's start, and the last one its end.
             for i in range(len(new)):
                 starts.append(self.starts[a] if i == 0 else self.starts[b - 1])
                 ends.append(self.ends[b - 1] if i == len(new) - 1 else self.starts[b - 1])
-                changed.append(True)
             last = b
         self.text = "".join([*text, self.text[last:]])
-        self.starts, self.ends, self.changed = (mine + kept[last:] for mine, kept in ((starts, self.starts), (ends, self.ends), (changed, self.changed)))
+        self.starts, self.ends = starts + self.starts[last:], ends + self.ends[last:]
 
 
 def _undisguised(m: re.Match[str]) -> str | None:
@@ -164,7 +162,8 @@ def _undisguised(m: re.Match[str]) -> str | None:
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only after the disguises are undone, as spans of the source text.
 
-    Spans that touch one of ``plain`` are left out, so what is written openly keeps its place.
+    A span is left out only where one of ``plain`` of the same kind covers all of it: an openly
+    written one may be no more than a piece of the identifier.
     """
     odd = not text.isascii() and not look_alikes().keys().isdisjoint(text)
     if not odd and not may_be_disguised(text):
@@ -176,9 +175,14 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     for _ in range(3):
         tape.rewrite(LONE_DIGIT, lambda m: DIGIT_WORDS[m[0].lower()])
     found: list[Span] = []
+    # Both lists are in order of start, and spans of one kind in ``plain`` don't overlap.
+    covered, at = dict.fromkeys(KINDS, 0), 0
     for kind, a, b in plain_identifiers(tape.text):
         start, end = tape.starts[a], tape.ends[b - 1]
-        if any(tape.changed[a:b]) and not any(start < taken_end and taken_start < end for _, taken_start, taken_end in [*plain, *found]):
+        while at < len(plain) and plain[at][1] <= start:
+            covered[plain[at][0]] = plain[at][2]
+            at += 1
+        if end > covered[kind]:
             found.append((kind, start, end))
     return found
 

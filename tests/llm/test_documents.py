@@ -160,6 +160,19 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("text", "piece"), [
+    ("j\u0430ne@example.com", "ne@example.com"),
+    ("ja\u200bne@example.com", "ne@example.com"),
+    ("jane dot doe@example.com", "doe@example.com"),
+    ("+1 555 123 45 six seven \u2013", "+1 555 123 45"),
+])
+def test_disguised_identifier_around_an_open_piece(text, piece):
+    """Made-up identifiers, of which one piece reads as an identifier of its own."""
+    plain = personal_data.plain_identifiers(text)
+    assert [text[a:b] for _, a, b in plain] == [piece]
+    assert [(kind, text[a:b]) for kind, a, b in personal_data.disguised_identifiers(text, plain)] == [(plain[0][0], text.removesuffix(" \u2013"))]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, docs, nothing):
     # Made-up words: "grumf" and its endings insult; menus of bars are of low quality.
     rng = np.random.default_rng(11)
