@@ -92,27 +92,38 @@ DISGUISES = re.compile(
 SPELLED_WORD = re.compile(SPELLED, re.I)
 # A single digit word counts only beside a number and a dot, as in an IP address.
 LONE_DIGIT = re.compile(rf"(?<=[0-9]\.)(?:{SPELLED})\b|\b(?:{SPELLED})(?=\.[0-9])", re.I)
-# Signs that a text may hold a disguise at all. Each is searched only where a cheaper test has passed.
+# Signs that a text may hold a disguise at all: one for each alternative above, in lower case.
+# The dearer ones are searched only where a cheaper test has passed.
 BRACKETED = re.compile(r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]")
 DOT_WORD = re.compile(r"[ _-]dot[ _-]")
 MIXED_DIGITS = re.compile(r"[0-9][oli][0-9]")
 SPACED_AT = re.compile(r" @ ?\w|\w ?@ ")
-SPELLED_PAIR = re.compile(rf"(?:\b(?:{SPELLED})\b[ ,-]{{1,2}}){{2}}")
+SPACED_DOT = re.compile(r"\w (?:point|\.) \w")
+PLUS_WORD = re.compile(rf"\bplus (?:{SPELLED}|[0-9])\b")
+SPELLED_PAIR = re.compile(rf"\b(?:{SPELLED})[ ,-]{{1,2}}(?:{SPELLED})\b")
+LETTER_DOT_DIGIT = re.compile(r"\.(?:(?<=[0-9]\.)[^\W\d_]|(?<=[^\W\d_]\.)[0-9])")
 
 
 def may_be_disguised(text: str) -> bool:
     low = text.lower()
-    if "dot" in low and DOT_WORD.search(low) or "@" in low and SPACED_AT.search(low) or BRACKETED.search(low) or MIXED_DIGITS.search(low):
-        return True
-    # Digit words in a row are parted by blanks, commas and hyphens.
-    words = low.replace(",", " ").replace("-", " ").split(" ")
-    return not DIGIT_WORDS.keys().isdisjoint(words) and SPELLED_PAIR.search(low) is not None
+    return bool(
+        "dot" in low and DOT_WORD.search(low)
+        or "@" in low and SPACED_AT.search(low)
+        or BRACKETED.search(low)
+        or MIXED_DIGITS.search(low)
+        or (" point " in low or " . " in low) and SPACED_DOT.search(low)
+        or "plus " in low and PLUS_WORD.search(low)
+        or LETTER_DOT_DIGIT.search(low) and LONE_DIGIT.search(low)
+        or SPELLED_PAIR.search(low)
+    )
 
 
 @cache
 def look_alikes() -> dict[str, str]:
     """One ASCII sign, or nothing, for each character that stands for it only by its looks."""
     table = CYRILLIC | GREEK | dict.fromkeys("­​‌‍⁠﻿", "") | dict.fromkeys("‐‑‒–−", "-")
+    # Patterns that ignore case take these for s and i, so they must be gone before digit words are looked up.
+    table |= {"ſ": "s", "ı": "i", "İ": "I"}
     table |= dict.fromkeys("․。｡", ".") | dict.fromkeys("    　", " ")
     for code in (*range(0x0660, 0x0DF0), *range(0x2070, 0x2190), *range(0x2460, 0x24EB), *range(0xFE50, 0xFF5F), *range(0x1D400, 0x1D800)):
         plain = str(unicodedata.decimal(chr(code), "")) or unicodedata.normalize("NFKC", chr(code))

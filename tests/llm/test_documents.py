@@ -173,6 +173,20 @@ def test_disguised_identifier_around_an_open_piece(text, piece):
     assert [(kind, text[a:b]) for kind, a, b in personal_data.disguised_identifiers(text, plain)] == [(plain[0][0], text.removesuffix(" \u2013"))]
 
 
+@pytest.mark.parametrize("text", [
+    "jane(at)example.com", "jane at example dot com", "jane_at_example_dot_com", "jane-at-example-dot-com", "jane @ example.com", "jane@ example.com",
+    "jane@example[.]com", "jane@example dot com", "jane@example point com", "jane@example . com", "jane@example_dot_com", "jane@example-dot-com",
+    "192 . 168 . 0 . 1", "192 point 168 point 0 point 1", "plus 1 555 123 4567", "plus one@example.com", "+1 555 123 45 six seven",
+    "10.zero.0.1", "10.0.0.One", "Zero.0.0.1", "1O1.0.0.1", "10.0.0.1l1", "+1 555 123 \u017fix \u017feven",
+])
+def test_each_disguise_is_found_without_other_signs(text):
+    """Made-up identifiers, each behind one kind of disguise only."""
+    plain = personal_data.plain_identifiers(text)
+    found = personal_data.disguised_identifiers(text, plain)
+    assert found and found[-1][2] == len(text)
+    assert found == personal_data.disguised_identifiers(text + " \u2013", plain)
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, docs, nothing):
     # Made-up words: "grumf" and its endings insult; menus of bars are of low quality.
     rng = np.random.default_rng(11)
