@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import documents, text_of, with_ids
+from tablecraft.llm.frames import ROW, documents, numbered, one_of_each, text_of
 from tablecraft.sources.tables import stored
 
 BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -75,5 +75,6 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without their exact copies."""
-    return with_ids(docs, exact_duplicates(docs).where("kept"))
+    """The documents without their exact copies: one row of each group, also where copies share an id."""
+    rows = numbered(docs)
+    return one_of_each(rows, exact_duplicates(rows, ROW), "keep_id", F.length(text_of("text")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import stored, table
+
+ROW = "_row_number"
 
 
 def text_of(column: str) -> Column:
@@ -13,10 +15,21 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id stands in ``chosen``; a null id finds a null id."""
-    ids = chosen.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, which tells apart rows that share a doc_id or have none."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, size: Column | None = None) -> DataFrame:
+    """One of the numbered ``rows`` for each value of ``group`` in ``groups``: the largest ``size``, then the smallest doc_id.
+
+    A null doc_id loses against any other. The row number decides between rows that are still equal.
+    """
+    smaller = F.lit(0) if size is None else -size
+    place = F.struct(smaller.alias("smaller"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col(ROW))
+    places = rows.select(ROW, place.alias("place")).join(groups.select(ROW, group), ROW)
+    first = places.groupBy(group).agg(F.min("place").alias("place")).select(F.col("place")[ROW].alias(ROW))
+    return rows.join(first, ROW, "left_semi").drop(ROW)
 
 
 def held_out(id_column: str) -> Column:

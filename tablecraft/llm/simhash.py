@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import documents, text_of, with_ids
+from tablecraft.llm.frames import ROW, documents, numbered, one_of_each, text_of
 from tablecraft.operators.components import connected_components
 from tablecraft.sources.tables import stored
 
@@ -175,4 +175,5 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    return with_ids(docs, simhash_groups(docs).where("doc_id <=> component_id"))
+    rows = numbered(docs)
+    return one_of_each(rows, simhash_groups(rows, id_column=ROW), "component_id")

@@ -8,13 +8,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from tablecraft.llm.frames import documents, held_out, labelled_sample, text_of, with_ids
+from tablecraft.llm.frames import documents, held_out, labelled_sample, text_of
 from tablecraft.sources.tables import table
 
 LETTERS = re.compile(r"[^\W\d_]+")
+MOST_LABELLED = 30_000
+# The probability from which a document counts as toxic.
+THRESHOLD = 0.7
 # Words of the grammar's fixed classes, in English, German, French and Spanish.
 THREATS = frozenset("kill hurt destroy beat punch stab shoot töten schlagen vernichten tuer frapper détruire matar golpear destruir".split())
 TARGETS = frozenset("you your youre u du dich dir ihr euch tu toi vous te tú usted ustedes".split())
@@ -128,7 +132,19 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1,
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 30_000, threshold: float = 0.7) -> DataFrame:
+def _scores(docs: DataFrame, labels: DataFrame, carried: Column, most_labelled: int) -> DataFrame:
+    """``carried`` of each document as ``id``, beside the document's score."""
+    sample = labelled_sample(docs, labels, "toxic", most_labelled).withColumn("third", F.pmod(F.xxhash64("text"), F.lit(3)))
+    insults = learn_insults(sample.where("third < 2"))
+    calibration = sample.where("third = 2").select("label", "text").mapInArrow(_evidence(insults), "id int, total double, highest double").toPandas()
+    weights = fit_logistic(_features(calibration["total"].to_numpy(), calibration["highest"].to_numpy()), calibration["id"].to_numpy())
+    texts = docs.select(carried.alias("id"), text_of("text").alias("text"))
+    found = texts.mapInArrow(_evidence(insults), StructType([texts.schema["id"]]).add("total", DoubleType()).add("highest", DoubleType()))
+    logit = F.lit(float(weights[0])) + F.log1p("total") * float(weights[1]) + F.log1p("highest") * float(weights[2])
+    return found.select("id", (1 / (1 + F.exp(-logit))).alias("score"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED, threshold: float = THRESHOLD) -> DataFrame:
     """Probability that each document is toxic.
 
     Fits on at most ``most_labelled`` documents whose id is not held out: two
@@ -137,14 +153,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 30_0
     clauses and gets the lowest score; without labels every score is 0.5.
     Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
     """
-    sample = labelled_sample(docs, labels, "toxic", most_labelled).withColumn("third", F.pmod(F.xxhash64("text"), F.lit(3)))
-    insults = learn_insults(sample.where("third < 2"))
-    calibration = sample.where("third = 2").select("label", "text").mapInArrow(_evidence(insults), "id int, total double, highest double").toPandas()
-    weights = fit_logistic(_features(calibration["total"].to_numpy(), calibration["highest"].to_numpy()), calibration["id"].to_numpy())
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of("text").alias("text"))
-    found = texts.mapInArrow(_evidence(insults), "id long, total double, highest double")
-    logit = F.lit(float(weights[0])) + F.log1p("total") * float(weights[1]) + F.log1p("highest") * float(weights[2])
-    scored = found.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), (1 / (1 + F.exp(-logit))).alias("score"))
+    found = _scores(docs, labels, F.col("doc_id").cast("long"), most_labelled)
+    scored = found.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -154,5 +164,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are not predicted to be toxic."""
-    return with_ids(docs, score_toxicity(docs, table(spark, folder, "labels")).where("predicted = 0"))
+    """The documents that are not predicted to be toxic. Each row is judged by its own text, whatever its id."""
+    whole = F.struct(*(docs[c] for c in docs.columns))
+    return _scores(docs, table(spark, folder, "labels"), whole, MOST_LABELLED).where(F.col("score") < THRESHOLD).select("id.*")

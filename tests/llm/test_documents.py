@@ -206,3 +206,20 @@ def test_toxicity_and_quality_on_held_out_rows(spark, docs, nothing):
     for job in (toxicity.score_toxicity, quality.score_quality):
         assert job(docs, known).count() == len(TEXTS) + 1
         assert job(nothing, known).count() == 0 and job(docs, known.limit(0)).count() == len(TEXTS) + 1
+
+
+def test_filters_judge_each_row(spark, tmp_path):
+    """Rows that share an id, or have none: made-up clean and toxic texts, a row loaded twice, and copies."""
+    learned = [(i, f"you are a {'stupid gronk' if i % 2 else 'kind friend'} and number {i}.", i % 2) for i in range(300)]
+    spark.createDataFrame([(i, label) for i, _, label in learned], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    clean, toxic = "you are a kind friend and number one.", "you are a stupid gronk, a gronk, you gronk."
+    mixed = spark.createDataFrame([*((i, t) for i, t, _ in learned), (None, clean), (None, toxic)], "doc_id long, text string")
+    assert [r.text for r in toxicity.drop_toxic(spark, mixed, str(tmp_path)).where("doc_id IS NULL").collect()] == [clean]
+
+    rows = [(7, BASE), (7, BASE), (5, BASE), (9, BASE + " "), (9, BASE + " "), (None, "one"), (None, "one"), (None, "two"), (5, "three")]
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_copies(spark, copies, "")
+    assert kept.columns == copies.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(9, BASE + " "), (None, "one"), (None, "two"), (5, "three")]))
+    similar = simhash.drop_similar(spark, copies, "")
+    assert sorted(map(str, ((r.doc_id, r.text) for r in similar.collect()))) == sorted(map(str, [(5, BASE), (None, "one"), (None, "two"), (5, "three")]))
