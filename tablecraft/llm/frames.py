@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.sources.tables import stored, table
+from tablecraft.sources.tables import table
 
 ROW = "_row_number"
 
@@ -16,8 +20,13 @@ def text_of(column: str) -> Column:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number for each row, which tells apart rows that share a doc_id or have none."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    """``docs`` with a number for each row, which tells apart rows that share a doc_id or have none.
+
+    Every use of the result numbers the rows again, without a copy of them. The
+    numbers agree because a stored table is always read in the same order, so
+    ``docs`` must be one, as what the corpus pipeline hands to a stage is.
+    """
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame, group: str, size: Column | None = None) -> DataFrame:
@@ -50,3 +59,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
+
+
+def rows_of(batches: Iterator[pa.RecordBatch], at_once: int = 500) -> Iterator[tuple]:
+    """The rows of all batches as tuples, of which few are held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(at, at_once).columns), strict=True)
+
+
+def record_batches(rows: Iterable[tuple], schema: pa.Schema, at_once: int = 500) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, at_once):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import documents, text_of
+from tablecraft.llm.frames import ROW, documents, numbered, text_of
 from tablecraft.sources.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranks are whole numbers of three digits to the base of 1,024.
 LEVELS, FAN = 3, 1024
+COPIES = "_copies_drawn"
 
 
 def word_count(text: Column) -> Column:
@@ -108,7 +109,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as often as the mix takes them."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).dropDuplicates(["_id"])
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The documents as often as the mix takes them. Rows that share an id, or have none, are drawn each for itself."""
+    rows = numbered(docs)
+    copies = mix_sources(rows, id_column=ROW).where("copies > 0").select(ROW, F.sequence(F.lit(1), F.col("copies")).alias(COPIES))
+    return rows.join(copies, ROW).withColumn(COPIES, F.explode(COPIES)).select(*docs.columns)

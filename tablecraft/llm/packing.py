@@ -13,11 +13,10 @@ from tablecraft.llm.frames import documents, text_of
 from tablecraft.llm.tokens import ByteLevelEncoder, read_definition, tokenizer_file
 from tablecraft.sources.tables import stored
 
-# Pieces that one task packs at a time. Few pieces are dealt to several tasks too, down to this many each.
-GROUP_ROWS, FEWEST_ROWS, FEWEST_ROWS_AGAIN = 4_000, 1_000, 280
+# Pieces that one task packs at a time.
+GROUP_ROWS = 4_000
 # Share of the sequences, the emptiest ones, that a group with a gap gives up for repacking.
 RELEASED = 0.15
-ROUNDS = 3
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -97,7 +96,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _pack_group(capacity: int, release: bool):
+def _pack_group(capacity: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
         # Rows arrive in any order; sorting them makes a rerun give the same sequences.
         group = group.sort_by("row")
@@ -105,28 +104,20 @@ def _pack_group(capacity: int, release: bool):
         bins, offsets = best_fit_decreasing(lengths, capacity)
         used = int(bins.max()) + 1
         given_up = np.zeros(used, bool)
-        if release and used > fewest_bins(lengths, capacity):
+        if used > fewest_bins(lengths, capacity):
             filled = np.bincount(bins, weights=lengths, minlength=used)
             given_up[np.argsort(filled, kind="stable")[: max(2, int(used * RELEASED))]] = True
-        return pa.table({"row": group.column("row"), "length": group.column("length"), "bin": pa.array(bins), "offset": pa.array(offsets), "released": pa.array(given_up[bins])})
+        found = {"row": group.column("row"), "length": group.column("length"), "bin": bins, "offset": offsets, "released": given_up[bins]}
+        return pa.table({"group": np.full(len(bins), key[0].as_py()), **found})
 
     return run
 
 
-def _deal_and_pack(rows: DataFrame, number: int, capacity: int, release: bool, fewest_rows: int = FEWEST_ROWS_AGAIN) -> DataFrame:
-    """Deals ``number`` rows to eight groups at least, or as many as ``GROUP_ROWS`` asks for, and packs each group."""
-    groups = max(1, -(-number // max(fewest_rows, min(GROUP_ROWS, number // 8))))
+def _deal_and_pack(rows: DataFrame, number: int, capacity: int) -> DataFrame:
+    """Deals ``number`` rows to as many groups as ``GROUP_ROWS`` asks for, and packs each group."""
+    groups = max(1, -(-number // GROUP_ROWS))
     dealt = rows.select("row", "length", F.pmod(F.xxhash64("row", F.lit(number)), F.lit(groups)).alias("group"))
-    packed = dealt.groupBy("group").applyInArrow(_keyed(_pack_group(capacity, release)), "group long, row long, length long, bin long, offset long, released boolean")
-    return packed
-
-
-def _keyed(pack):
-    def run(key: tuple, group: pa.Table) -> pa.Table:
-        out = pack(key, group)
-        return out.add_column(0, "group", pa.array(np.full(out.num_rows, key[0].as_py(), np.int64)))
-
-    return run
+    return dealt.groupBy("group").applyInArrow(_pack_group(capacity), "group long, row long, length long, bin long, offset long, released boolean")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -135,28 +126,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces are dealt to groups of bounded size, and each group is packed by best
     fit decreasing. A lower bound certifies its number of sequences. Groups that
     use more give up their emptiest sequences; those pieces are dealt anew
-    across groups and packed again. A new packing counts only where it needs
-    fewer sequences. Rows that repeat are packed one by one; an empty table
-    gives an empty result.
+    across groups and packed again, until every group meets its bound or a new
+    packing needs no fewer sequences than the one before, which then stays. Each
+    time only a small share of the pieces is left. Rows that repeat are packed one
+    by one; an empty table gives an empty result.
     """
     own = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     rows = own.select(F.col("_row").alias("row"), "length")
-    number = rows.count()
+    current = stored(_deal_and_pack(rows, rows.count(), capacity), "packed")
     done: list[DataFrame] = []
-    current = stored(_deal_and_pack(rows, number, capacity, True, FEWEST_ROWS), "packed")
-    for step in range(1, ROUNDS + 1):
+    while True:
         left = current.where("released")
         number, before = left.agg(F.count(F.lit(1)), F.count_distinct("group", "bin")).first()
-        done.append(_placed(current.where("NOT released"), 2 * step))
-        if not number:
-            break
-        again = stored(_deal_and_pack(left.select("row", "length"), number, capacity, step < ROUNDS), "packed")
+        again = stored(_deal_and_pack(left, number, capacity), "packed") if number else left
         if again.select("group", "bin").distinct().count() >= before:
-            done.append(_placed(left, 2 * step + 1))
+            done.append(_placed(current, len(done)))
             break
+        done.append(_placed(current.where("NOT released"), len(done)))
         current = again
-    else:
-        done.append(_placed(current, 2 * ROUNDS + 2))
     places = done[0]
     for more in done[1:]:
         places = places.unionByName(more)

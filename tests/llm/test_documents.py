@@ -97,6 +97,17 @@ def test_source_mix(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_drawn_mix_takes_the_planned_words_where_ids_are_shared(spark):
+    rows = [(None if i % 3 == 0 else i % 50, " ".join("w" * (1 + i % 9)), f"s{i % 4}", i, 1) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number int, copies int")
+    planned = mixing.mix_sources(docs, id_column="number").agg(F.sum("taken")).first()[0]
+    drawn = mixing.draw_mix(spark, docs, "")
+    assert drawn.columns == docs.columns
+    assert drawn.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == pytest.approx(planned, abs=40)
+    assert drawn.groupBy("number").count().agg(F.max("count")).first()[0] <= 3
+    assert mixing.draw_mix(spark, docs.limit(0), "").count() == 0
+
+
 def test_packing_round_trip(docs, nothing):
     spec = definition("byte_bpe_50k.json")
     plain = single_threaded(spec)
@@ -111,6 +122,13 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_pieces(packing.token_pieces(nothing, spec)).count() == 0
 
 
+def test_small_tables_are_packed_as_one(spark):
+    lengths = np.random.default_rng(9).integers(1, 101, 3000)
+    packed = packing.pack_pieces(spark.createDataFrame([(int(n),) for n in lengths], "length long").repartition(5), 100)
+    bins, _ = packing.best_fit_decreasing(lengths, 100)
+    assert packed.count() == 3000 and packed.select("sequence_id").distinct().count() <= bins.max() + 1
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(3)
     for top in (20, 60, 100):
