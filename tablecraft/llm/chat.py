@@ -33,11 +33,11 @@ FORMATTED_COLUMNS = "conv_id long, stretch long, part int, formatted string, ids
 
 
 def escape(text: str) -> str:
-    return TO_ESCAPE.sub(r"\g<0>\\", text)
+    return TO_ESCAPE.sub(r"\g<0>\\", text) if "<" in text or "[" in text else text
 
 
 def unescape(text: str) -> str:
-    return ESCAPED.sub("", text)
+    return ESCAPED.sub("", text) if "\\" in text else text
 
 
 class ChatEncoder:
@@ -146,9 +146,11 @@ def _read_back(ranks: str):
         encoder = ChatEncoder(ranks)
 
         def rows() -> Iterator[tuple]:
-            for conv, stretch, part, formatted, ids, loss in rows_of(batches, 100):
-                turns = [f"{unescape(role)}\n{unescape(text)}\n" for role, text in TURN.findall(formatted)]
-                yield conv, stretch, part, len(turns), "".join(turns), "".join(encoder.masked_texts(np.array(ids), np.array(loss))), len(formatted)
+            for batch in batches:
+                for *place, formatted, ids, loss in zip(*batch.columns, strict=True):
+                    turns = [f"{unescape(role)}\n{unescape(text)}\n" for role, text in TURN.findall(formatted.as_py())]
+                    learned = encoder.masked_texts(ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False))
+                    yield *(p.as_py() for p in place), len(turns), "".join(turns), "".join(learned), len(formatted.as_py())
 
         yield from record_batches(rows(), READ_BACK, 100)
 
