@@ -9,6 +9,11 @@ hashes so reruns agree. Only fitted model parameters reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import PCA
@@ -92,3 +97,63 @@ def augment_images(images: DataFrame, side: int = 8) -> DataFrame:
     for v in variants[1:]:
         out = out.unionByName(v)
     return out
+
+
+# ---------------------------------------------------------------- pictures of any size
+
+
+def area_weights(size: int, wanted: int) -> np.ndarray:
+    """(wanted, size): the share that each old row or column has in each new one."""
+    edges = np.arange(wanted + 1) * size / wanted
+    low, high = np.maximum(edges[:-1, None], np.arange(size)), np.minimum(edges[1:, None], np.arange(size) + 1)
+    return np.maximum(0, high - low) * wanted / size
+
+
+@dataclass(frozen=True)
+class ConvolutionNetwork:
+    """One layer of square filters, a maximum over 2x2 blocks, and one dense layer.
+
+    ``filters`` is (filter, row, column) of odd size; ``dense`` is (class, filter,
+    block row, block column).
+    """
+
+    filters: np.ndarray
+    dense: np.ndarray
+
+    def scores(self, pictures: np.ndarray) -> np.ndarray:
+        """Class scores of (picture, row, column), with zeros around each picture; negative filter sums count as 0."""
+        size = self.filters.shape[1]
+        padded = np.pad(pictures, ((0, 0), (size // 2, size // 2), (size // 2, size // 2)))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, (size, size), axis=(1, 2))
+        found = np.maximum(0, np.einsum("nrcij,fij->nfrc", windows, self.filters))
+        n, f, rows, columns = found.shape
+        blocks = found.reshape(n, f, rows // 2, 2, columns // 2, 2).max((3, 5))
+        return np.einsum("nfrc,kfrc->nk", blocks, self.dense)
+
+
+def _classify(network: ConvolutionNetwork, side: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, widths, pixels = batch.column(0), batch.column(1).to_numpy(), batch.column(2)
+            shapes = np.column_stack([widths, pixels.value_lengths().to_numpy()])
+            for width, length in np.unique(shapes, axis=0):
+                at = pa.array(np.flatnonzero((shapes == (width, length)).all(1)))
+                old = pixels.take(at).flatten().to_numpy().reshape(len(at), length // width, width)
+                new = np.einsum("ar,nrc,bc->nab", area_weights(length // width, side), old, area_weights(width, side))
+                scores = network.scores(new)
+                columns = [ids.take(at), pa.array(list(new.reshape(len(at), -1))), pa.array(list(scores)), pa.array(scores.argmax(1), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "pixels", "scores", "predicted"])
+
+    return run
+
+
+def classify_pictures(pictures: DataFrame, network: ConvolutionNetwork, side: int = 6) -> DataFrame:
+    """Pictures of any size (vec_id, width, pixels row by row) brought to ``side`` x ``side`` and scored by a supplied network.
+
+    A new pixel is the mean over the area it covers, partly covered pixels counting
+    by that part. The network goes along with each task once, and pictures of one
+    size are worked out together. Returns vec_id, pixels, scores and predicted, the
+    class with the highest score (the smaller one of equals).
+    """
+    rows = pictures.select("vec_id", "width", F.col("pixels").cast("array<double>"))
+    return rows.mapInArrow(_classify(network, side), "vec_id long, pixels array<double>, scores array<double>, predicted int")
