@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.session import stable_folder
@@ -63,9 +63,11 @@ def load_tables(spark: SparkSession, folder: str, target: str) -> dict[str, int]
     read = {}
     for name, ddl in DECLARED.items():
         src = spark.read.schema(ddl).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        read[name] = src.count()
+        seen = Observation()
+        src = src.observe(seen, F.count(F.lit(1)).alias("rows"))
         loaded = src.dropDuplicates() if name == "order_headers" else src
         loaded.write.mode("overwrite").parquet(f"{target}/{name}")
+        read[name] = seen.get["rows"]
     return read
 
 

@@ -152,7 +152,7 @@ def split_errors(scored: DataFrame, split: str = "split") -> DataFrame:
 
 def _fold_fits(rows: DataFrame, folds: int, sum_penalty: float = 0.0):
     """Yield (fold, model, held-out rows) for each fold, fitting on the other folds."""
-    keyed = rows.withColumn("fold", fold_of("id", folds, SEED)).cache()
+    keyed = stored(rows.withColumn("fold", fold_of("id", folds, SEED)), "folds")
     for f in range(folds):
         model = least_squares(keyed.where(F.col("fold") != f), sum_penalty)
         yield f, model, keyed.where(F.col("fold") == f)

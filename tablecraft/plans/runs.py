@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import stored, table
 
 PATIENCE = 3
 RUN = ["run_null", "run_key"]
@@ -35,7 +35,8 @@ def epochs(history: DataFrame) -> DataFrame:
     )
     ordered = h.orderBy(*RUN, F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last()).select(
         "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("seq")
-    ).cache()
+    )
+    ordered = stored(ordered, "ordered-epochs")
     blocks = ordered.groupBy(*RUN, "part").agg(F.count(F.lit(1)).alias("n"), F.min("loss").alias("block_min"))
     earlier = Window.partitionBy(*RUN).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
@@ -57,7 +58,7 @@ def epochs(history: DataFrame) -> DataFrame:
 
 def summarize(history: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per run: epochs, best_loss, best_epoch (first reaching it) and stop_epoch (NULL when never stopped)."""
-    e = epochs(history).cache()
+    e = stored(epochs(history), "epochs")
     per_run = e.groupBy(*RUN).agg(
         F.first("run").alias("run"),
         F.count(F.lit(1)).cast("int").alias("epochs"),

@@ -9,9 +9,8 @@ decimals (see ``functions.money``). Each report is one lazy plan:
   (partial aggregation, one shuffle on ``order_id``);
 * headers are de-duplicated on ``order_id`` so the join reuses that
   partitioning instead of shuffling again;
-* the small fixed tables (products, categories, employees, suppliers) join by
-  broadcast behind a row-count check, which also neutralises the hot product
-  and hot employee.
+* customers and employees join the headers before the lines do, so lines are
+  shuffled once; Spark broadcasts the small fixed tables by their measured size.
 """
 
 from __future__ import annotations
@@ -129,13 +128,18 @@ def extended_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _year_lines(spark: SparkSession, folder: str, date_col: str, year: int, order_cols: list[str]) -> DataFrame:
-    """Detail lines of orders whose ``date_col`` lies in ``year``, joined to their product."""
+def _year_lines(spark: SparkSession, folder: str, date_col: str, year: int, order_cols: list[str], customers: DataFrame | None = None) -> DataFrame:
+    """Detail lines of orders whose ``date_col`` lies in ``year``, joined to their product, and to their customer if wanted.
+
+    Customers join the few headers, so the many lines are shuffled once.
+    """
     orders = distinct_orders(
         table(spark, folder, "order_headers")
         .where(in_date_range(date_col, f"{year}-01-01", f"{year}-12-31"))
         .select("order_id", *order_cols)
     )
+    if customers is not None:
+        orders = orders.join(customers, "customer_id")
     products = table(spark, folder, "products").select("product_id", "product_name", "category_id")
     return table(spark, folder, "order_details").join(orders, "order_id").join(products, "product_id")
 
@@ -196,7 +200,7 @@ def category_quarter_sales(spark: SparkSession, folder: str, year: int = 1997) -
 def quarterly_customer_orders(spark: SparkSession, folder: str, year: int = 1997) -> DataFrame:
     """Rounded line sums per product name and customer company, one column per order quarter."""
     customers = table(spark, folder, "customers").select("customer_id", "company_name")
-    lines = _year_lines(spark, folder, "order_date", year, ["order_date", "customer_id"]).join(customers, "customer_id")
+    lines = _year_lines(spark, folder, "order_date", year, ["order_date", "customer_id"], customers)
     amount = F.round(line_net(), 2)
     quarters = [
         F.coalesce(F.sum(F.when(F.quarter("order_date") == q, amount)), F.lit(0)).cast("double").alias(f"qtr_{q}")
@@ -222,11 +226,10 @@ def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     products = table(spark, folder, "products").select("product_id", "product_name")
+    headers = orders.join(customers, "customer_id").join(employees, "employee_id")
     return (
         table(spark, folder, "order_details")
-        .join(orders, "order_id")
-        .join(customers, "customer_id")
-        .join(employees, "employee_id")
+        .join(headers, "order_id")
         .join(products, "product_id")
         .select(
             "ship_name", "ship_address", "ship_city", "ship_region", "ship_postal_code", "ship_country",

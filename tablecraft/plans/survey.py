@@ -10,6 +10,8 @@ block offsets rather than a global sort (see ``assign_consecutive_ids``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.fixed_width import DIGITS, SPARK_TYPES, Field, parse_field, parse_mmddyyyy, raw_field
 from tablecraft.operators.windows import assign_consecutive_ids
 from tablecraft.session import path_exists, stable_folder
-from tablecraft.sources.tables import spread, table
+from tablecraft.sources.tables import spread, stored, table
 
 # Survey code labels; codes for "don't know" and "refused" map to NULL.
 GENERAL_HEALTH_LABELS = {"1": "Excellent", "2": "Very good", "3": "Good", "4": "Fair", "5": "Poor", "7": None, "9": None}
@@ -61,7 +63,7 @@ def decode_survey_documents(spark: SparkSession, folder: str, target: str | None
     """
     target = target or stable_folder(spark, "survey_load", folder)
     fields = kept_fields(table(spark, folder, "survey_layout"))
-    decoded = decode_records(spread(table(spark, folder, "survey_lines")), fields)
+    decoded = stored(decode_records(spread(table(spark, folder, "survey_lines")), fields), "decoded-survey")
     accepted, rejected = accepted_and_rejected(decoded, ["line_id"])
     docs = assign_consecutive_ids(accepted, "line_id", "doc_id").select("doc_id", "line_id", *[f.name for f in fields])
     schema = docs.schema
@@ -73,37 +75,28 @@ def decode_survey_documents(spark: SparkSession, folder: str, target: str | None
 LOADED_CHUNKS = "source_file string, first_id long, lines long, attempt string"
 
 
-def survey_incremental_load(spark: SparkSession, folder: str, target: str | None = None, stop_after_chunks: int | None = None) -> DataFrame:
+def survey_incremental_load(
+    spark: SparkSession, folder: str, target: str | None = None, stop_after_chunks: int | None = None, chunks_at_once: int = 200
+) -> DataFrame:
     """Load chunk files in name order, continuing ids across chunks and resuming after a stop.
 
-    One job decodes all chunks that are not loaded yet into a folder of its own
-    and numbers the accepted lines within their chunk. A record per chunk then
-    makes it part of the load: it names the chunk's first id and that folder.
-    Lines without a record don't count, so a stop at any point neither loses nor
-    repeats a line. Progress belongs to one input folder. ``stop_after_chunks``
-    ends a run early, as an interruption would.
+    Pending chunks are loaded ``chunks_at_once`` at a time. A job decodes such a
+    group into a folder of its own and numbers the accepted lines within their
+    chunk. A record per chunk then makes it part of the load: it names the chunk's
+    first id and that folder. Lines without a record don't count, so a stop at any
+    point neither loses nor repeats a line, and a restart decodes again no more
+    than the group that was cut short. Progress belongs to one input folder.
+    ``stop_after_chunks`` ends a run early, as an interruption would.
     """
     target = target or stable_folder(spark, "survey_incremental", folder)
     fields = kept_fields(table(spark, folder, "survey_layout"))
     lines = table(spark, folder, "survey_lines")
     loaded = _loaded_chunks(spark, target)
-    pending = lines.join(loaded, "source_file", "left_anti")
-    chunks = [r[0] for r in pending.select("source_file").distinct().orderBy("source_file").collect()][:stop_after_chunks]
-    if chunks:
-        if stop_after_chunks is not None:
-            pending = pending.where(F.col("source_file") <= chunks[-1])
-        attempt = uuid.uuid4().hex
-        accepted, rejected = accepted_and_rejected(decode_records(pending, fields, keep=["line_id", "source_file"]), ["line_id", "source_file"])
-        in_chunk = Window.partitionBy("source_file").orderBy("line_id")
-        accepted.withColumn("number", F.row_number().over(in_chunk)).write.parquet(f"{target}/documents/attempt={attempt}")
-        rejected.write.parquet(f"{target}/rejects/attempt={attempt}")
-        counts = {r["source_file"]: r["count"] for r in spark.read.parquet(f"{target}/documents/attempt={attempt}").groupBy("source_file").count().collect()}
-        next_id = loaded.agg(F.coalesce(F.max(F.col("first_id") + F.col("lines")), F.lit(1))).first()[0]
-        records = []
-        for chunk in chunks:
-            records.append((chunk, next_id, counts.get(chunk, 0), attempt))
-            next_id += counts.get(chunk, 0)
-        spark.createDataFrame(records, LOADED_CHUNKS).coalesce(1).write.mode("append").parquet(f"{target}/chunks")
+    next_id = loaded.agg(F.coalesce(F.max(F.col("first_id") + F.col("lines")), F.lit(1))).first()[0]
+    pending = lines.select("source_file").distinct().join(loaded, "source_file", "left_anti").orderBy("source_file")
+    chunks = [r[0] for r in pending.collect()][:stop_after_chunks]
+    for group in batched(chunks, chunks_at_once):
+        next_id = _load_chunks(lines.where(F.col("source_file").isin(*group)), fields, group, next_id, target)
     if not path_exists(spark, f"{target}/documents"):
         return spark.createDataFrame([], "line_id bigint, source_file string, doc_id bigint")
     documents = spark.read.parquet(f"{target}/documents").select("line_id", "source_file", "number", F.col("attempt").cast("string"))
@@ -111,6 +104,23 @@ def survey_incremental_load(spark: SparkSession, folder: str, target: str | None
     return documents.join(records, ["source_file", "attempt"]).select("line_id", "source_file", (F.col("first_id") + F.col("number") - 1).alias("doc_id"))
 
 
+def _load_chunks(lines: DataFrame, fields: list[Field], chunks: Sequence[str], next_id: int, target: str) -> int:
+    """Decodes and records some chunks; returns the id after their last."""
+    spark, attempt = lines.sparkSession, uuid.uuid4().hex
+    decoded = stored(decode_records(lines, fields, keep=["line_id", "source_file"]), "decoded-chunks")
+    accepted, rejected = accepted_and_rejected(decoded, ["line_id", "source_file"])
+    in_chunk = Window.partitionBy("source_file").orderBy("line_id")
+    accepted.withColumn("number", F.row_number().over(in_chunk)).write.parquet(f"{target}/documents/attempt={attempt}")
+    rejected.write.parquet(f"{target}/rejects/attempt={attempt}")
+    counts = {r["source_file"]: r["count"] for r in accepted.groupBy("source_file").count().collect()}
+    records = []
+    for chunk in chunks:
+        records.append((chunk, next_id, counts.get(chunk, 0), attempt))
+        next_id += counts.get(chunk, 0)
+    spark.createDataFrame(records, LOADED_CHUNKS).coalesce(1).write.mode("append").parquet(f"{target}/chunks")
+    return next_id
+
+
 def _loaded_chunks(spark: SparkSession, target: str) -> DataFrame:
     if not path_exists(spark, f"{target}/chunks"):
         return spark.createDataFrame([], LOADED_CHUNKS)

@@ -2,7 +2,7 @@
 
 Transactions are a large fact table with one hot card (a tenth of all rows)
 and a long tail of rare cards. Profiles run as one aggregation pass each;
-per-card state joins back by size-checked broadcast so the hot card never
+per-card state joins back by broadcast that Spark sizes itself so the hot card never
 lands in one task.
 """
 

@@ -10,7 +10,6 @@ many tasks, and none holds more than a few lines of it.
 from __future__ import annotations
 
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 from itertools import batched
@@ -19,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecraft.sources.files import file_system
+
 LINES_SCHEMA = "path string, member string, line_no int, line string"
 LINES_AT_ONCE = 5000
 
 
 def open_archive(path: str) -> zipfile.ZipFile:
     """An archive on any file system that Arrow knows, read only where it is asked for."""
-    from pyarrow.fs import FileSystem
-
-    system, place = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    system, place, _ = file_system(path)
     return zipfile.ZipFile(system.open_input_file(place))
 
 

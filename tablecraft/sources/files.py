@@ -1,29 +1,75 @@
 """Folder trees of whole files, one row per file.
 
-Spark's ``binaryFile`` source lists the tree (skipping hidden files whose
-names start with '.' or '_') and reads each file whole inside a task, so file
-contents never pass through the driver. Zero-length files make no input split
-and so no row; they are found in the source's file listing (the same listing
-Spark keeps for any file scan) and added back with empty content.
+Folders are listed inside tasks, first the top one and then each of its
+subfolders by a task of its own, and the files found are dealt to tasks that read
+them. So neither paths nor contents pass through the driver, and empty files are
+rows like any other. Hidden files and folders, whose names start with '.' or '_',
+are skipped.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILES_AT_ONCE = 64
+
+
+def file_system(path: str):
+    """The Arrow file system behind a path, the path's place on it, and what stands before the place."""
+    from pyarrow.fs import FileSystem
+
+    if "://" not in path:
+        path = "file://" + re.sub("^(file:)?/*", "/", path)
+    system, place = FileSystem.from_uri(path)
+    return system, place, re.sub("^file://$", "file:", path.rstrip("/").removesuffix(place.rstrip("/")))
+
+
+def _listed(deep: bool):
+    """What folders hold: everything below them, or one level only. Files are passed on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow.fs import FileSelector, FileType
+
+        for batch in batches:
+            for path, folder in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if not folder:
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([False])], names=["path", "folder"])
+                    continue
+                system, place, before = file_system(path)
+                found = [
+                    (before + info.path, info.type == FileType.Directory) for info in system.get_file_info(FileSelector(place, recursive=deep))
+                    if not re.search("/[._]", info.path[len(place.rstrip("/")):])
+                ]
+                found = [entry for entry in found if not (deep and entry[1])]
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([f for _, f in found], pa.bool_())], names=["path", "folder"])
+
+    return run
+
 
-def _normal_path(col: F.Column) -> F.Column:
-    return F.regexp_replace(col, "^file:///", "file:/")
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for paths in batched(batch.column(0).to_pylist(), FILES_AT_ONCE):
+            contents = []
+            for path in paths:
+                system, place, _ = file_system(path)
+                with system.open_input_file(place) as file:
+                    contents.append(file.read())
+            yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(contents, pa.binary())], names=["path", "content"])
 
 
 def whole_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, content) of every non-hidden file under ``root``, empty files included."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    read = scan.select(_normal_path(F.col("path")).alias("path"), "content")
-    listed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string").select(_normal_path(F.col("path")).alias("path"))
-    empty = listed.join(read.select("path"), "path", "left_anti").select("path", F.lit(b"").cast("binary").alias("content"))
-    return read.unionByName(empty)
+    # A number is given to each repartition, as Spark would otherwise merge these short rows into one task.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    top = spark.createDataFrame([(root, True)], "path string, folder boolean").mapInArrow(_listed(False), "path string, folder boolean")
+    files = top.repartition(tasks).mapInArrow(_listed(True), "path string, folder boolean")
+    return files.select("path").repartition(tasks).mapInArrow(_contents, "path string, content binary")
 
 
 def read_text_files(spark: SparkSession, root: str, suffix: str = ".txt") -> DataFrame:

@@ -84,6 +84,28 @@ def test_incremental_load_resumes_midway(spark, mid_dir, tmp_path):
     assert ids_of(survey.survey_incremental_load(spark, str(tmp_path))) == want
 
 
+def test_chunks_finished_before_a_failure_are_not_decoded_again(spark, small_dir, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{small_dir}/survey_lines.parquet")
+    lines.withColumn("source_file", F.concat(F.lit("chunk"), F.col("line_id") % 5)).write.parquet(f"{tmp_path}/survey_lines.parquet")
+    spark.read.parquet(f"{small_dir}/survey_layout.parquet").write.parquet(f"{tmp_path}/survey_layout.parquet")
+    load, loaded = survey._load_chunks, []
+
+    def failing(lines, fields, chunks, next_id, target):
+        if len(loaded) == 2:
+            raise OSError("made-up failure")
+        loaded.append(chunks)
+        return load(lines, fields, chunks, next_id, target)
+
+    monkeypatch.setattr(survey, "_load_chunks", failing)
+    with pytest.raises(OSError):
+        survey.survey_incremental_load(spark, str(tmp_path), f"{tmp_path}/out", chunks_at_once=2)
+    assert loaded == [("chunk0", "chunk1"), ("chunk2", "chunk3")]
+    loaded.clear()
+    rows = survey.survey_incremental_load(spark, str(tmp_path), f"{tmp_path}/out", chunks_at_once=2)
+    assert loaded == [("chunk4",)]
+    assert sorted(r.doc_id for r in rows.collect()) == list(range(1, len(decode_by_hand(small_dir)[0]) + 1))
+
+
 def test_incremental_loads_of_two_folders_stay_apart(spark, small_dir, mid_dir):
     for folder in (small_dir, mid_dir, small_dir):
         want = sorted((d["line_id"], d["doc_id"]) for d in decode_by_hand(folder)[0])
