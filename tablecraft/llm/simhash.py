@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +56,8 @@ def _print_texts(shingle: int):
 @cache
 def _error_of_syndrome() -> np.ndarray:
     """The error pattern of at most three bits behind each of the 2,048 remainders: the code is perfect."""
-    bits = [1 << i for i in range(23)]
-    patterns = [0, *bits]
-    patterns += [a | b for a in bits for b in bits if a < b]
-    patterns += [a | b | c for a in bits for b in bits if a < b for c in bits if b < c]
+    errors = np.array([sum(1 << b for b in some) for n in range(4) for some in combinations(range(23), n)], np.int64)
     found = np.zeros(2048, np.int64)
-    errors = np.array(patterns, np.int64)
     found[_remainder(errors)] = errors
     return found
 
@@ -78,46 +75,58 @@ def codeword_index(words: np.ndarray) -> np.ndarray:
     return (words ^ _error_of_syndrome()[_remainder(words)]) >> 11
 
 
-def nearby_indices(words: np.ndarray, length: int) -> np.ndarray:
-    """Per word the indices of its own codeword and of those nearest to its neighbours at one bit; repeats are -1."""
-    near = np.stack([codeword_index(words), *(codeword_index(words ^ (1 << bit)) for bit in range(length))], axis=1)
-    near.sort(axis=1)
-    near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-    return near
+@cache
+def _nearby_offsets(length: int, flips: int) -> np.ndarray:
+    """Per remainder how the indices of nearby codewords differ from a word's own first 12 bits; -1 fills up the rows.
+
+    The code is linear, so a word's remainder alone decides where codewords lie around it.
+    """
+    patterns = np.array([sum(1 << b for b in some) for n in range(flips + 1) for some in combinations(range(length), n)], np.int64)
+    offsets = (patterns ^ _error_of_syndrome()[np.arange(2048)[:, None] ^ _remainder(patterns)]) >> 11
+    offsets.sort(axis=1)
+    offsets[:, 1:][offsets[:, 1:] == offsets[:, :-1]] = -1
+    offsets = -np.sort(-offsets, axis=1)
+    return offsets[:, : (offsets >= 0).sum(1).max()]
 
 
-PAIRS = ((0, 1), (0, 2), (1, 2))
+def nearby_indices(words: np.ndarray, length: int, flips: int) -> np.ndarray:
+    """Per word the indices of the codewords nearest to all words at up to ``flips`` bits from it, each once; -1 fills up the rows."""
+    offsets = _nearby_offsets(length, flips)[_remainder(words)]
+    return np.where(offsets < 0, -1, offsets ^ (words >> 11)[:, None])
 
 
 def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join keys of distinct fingerprints: (key, position in ``prints``, whether it looks up or is looked up).
 
-    Four differing bits leave one of three segments equal, or two segments with
-    one differing bit each. The first case joins on the segment itself. In the
-    second, one side gives the codewords of both segments, and the other side
-    those of every neighbour at one bit, which must include them.
+    Four differing bits either leave one of three segments equal, and then another
+    one has two differing bits at most, or they leave two segments with one
+    differing bit each. The first case joins on the equal segment and a codeword of
+    the other, the second on codewords of both. One side gives the codeword of its
+    own segment, and the other side those of all words near enough, which must
+    include it.
     """
     parts = [(prints >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64) for at, n in SEGMENTS]
+    own = [codeword_index(part) for part in parts]
+    near = [[nearby_indices(part, n, flips) for part, (_, n) in zip(parts, SEGMENTS, strict=True)] for flips in (1, 2)]
     place = np.arange(len(prints))
     keys, places, looks = [], [], []
 
     def add(tag: int, key: np.ndarray, at: np.ndarray, look: bool) -> None:
-        keys.append(key | tag << 32)
+        keys.append(key | tag << 36)
         places.append(at)
         looks.append(np.full(len(at), look))
 
-    for tag, part in enumerate(parts):
-        add(tag, part, place, False)
-        add(tag, part, place, True)
-    own = [codeword_index(part) for part in parts]
-    near = [nearby_indices(part, n) for part, (_, n) in zip(parts, SEGMENTS, strict=True)]
-    for tag, (i, j) in enumerate(PAIRS, start=len(parts)):
+    for tag, (i, j) in enumerate(permutations(range(3), 2)):
+        add(tag, parts[i] << 12 | own[j], place, False)
+        row, column = np.nonzero(near[1][j] >= 0)
+        add(tag, parts[i][row] << 12 | near[1][j][row, column], row, True)
+    for tag, (i, j) in enumerate(combinations(range(3), 2), start=6):
         add(tag, own[i] << 12 | own[j], place, False)
-        for a in range(near[i].shape[1]):
-            rows = np.flatnonzero(near[i][:, a] >= 0)
-            some = near[j][rows]
+        for a in range(near[0][i].shape[1]):
+            rows = np.flatnonzero(near[0][i][:, a] >= 0)
+            some = near[0][j][rows]
             row, column = np.nonzero(some >= 0)
-            add(tag, near[i][rows[row], a] << 12 | some[row, column], rows[row], True)
+            add(tag, near[0][i][rows[row], a] << 12 | some[row, column], rows[row], True)
     return np.concatenate(keys), np.concatenate(places), np.concatenate(looks)
 
 
@@ -137,15 +146,8 @@ def similar_prints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     a = keys.where("looks").select("key", F.col("print").alias("a"))
     b = keys.where("NOT looks").select("key", F.col("print").alias("b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
-    # A pair that shares a segment is taken where it first does, not once more per key.
-    differ = [F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(_signed(((1 << n) - 1) << at))) != 0 for at, n in SEGMENTS]
-    tag = F.shiftright("key", 32)
-    first = (tag == 0) | (differ[0] & ((tag == 1) | (differ[1] & ((tag == 2) | differ[2]))))
-    return a.join(b, "key").where(close & first).select("a", "b")
-
-
-def _signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
+    # A pair may meet under several keys.
+    return a.join(b, "key").where(close).select("a", "b").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -77,6 +77,15 @@ def test_simhash_keys_lose_no_link(spark):
     assert want and {tuple(r) for r in found} == want
 
 
+def test_simhash_keys_are_rare_among_unrelated_prints():
+    """Few unrelated fingerprints share a key, also where one segment is the same in all of them."""
+    prints = np.random.default_rng(6).integers(0, 1 << 63, 3000, dtype=np.uint64) & np.uint64((1 << 46) - 1)
+    keys, places, looks = simhash.segment_keys(prints)
+    offered = dict(zip(*np.unique(keys[~looks], return_counts=True), strict=True))
+    compared = sum(offered.get(k, 0) for k in keys[looks].tolist())
+    assert compared < 3000 * 3000 / 30
+
+
 def test_fingerprint_hash_is_the_standard_one(spark):
     row = spark.createDataFrame([("ab cd ef gh",)], "t string").select(F.xxhash64("t")).first()[0]
     assert simhash.fingerprint("Ab  cd\tEF gh") == row % (1 << 64)
