@@ -14,6 +14,8 @@ from tablecraft.llm.frames import documents, held_out, labelled_sample, text_of
 from tablecraft.llm.toxicity import fit_logistic
 from tablecraft.sources.tables import stored, table
 
+# Weight of a prior that groups never depart from.
+MOST_STRENGTH = 1e9
 SIGNS = "|!*%&$#@<>{}=~^_\\"
 
 
@@ -42,18 +44,45 @@ def _classifier(weights: np.ndarray | None):
     return run
 
 
+def site_strengths(sites: DataFrame) -> tuple[float, float, float]:
+    """Mean score of the corpus, and how many documents the priors of hosts and of sections weigh as much as.
+
+    A prior weighs as much as the variance within sections divided by that between
+    the groups, which is estimated from their means' spread beyond chance.
+    """
+    mean, section = F.col("host_good") / F.col("host_n"), F.col("good") / F.col("n")
+    r = sites.agg(
+        F.sum("n").alias("docs"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("sections"), F.sum(F.col("n") * F.col("n") / F.col("host_n")).alias("n_squares"),
+        F.sum(F.col("squares") - F.col("good") * section).alias("within"), F.sum(F.col("n") * (section - mean) ** 2).alias("between"),
+    ).first()
+    if not r["docs"]:
+        return 0.5, MOST_STRENGTH, MOST_STRENGTH
+    corpus = min(max(r["good"] / r["docs"], 1e-6), 1 - 1e-6)
+    by_host = sites.groupBy("_host").agg(F.first("host_good").alias("good"), F.first("host_n").alias("n"))
+    h = by_host.agg(F.count(F.lit(1)).alias("hosts"), F.sum(F.col("n") * F.col("n") / r["docs"]).alias("n_squares"), F.sum(F.col("n") * (F.col("good") / F.col("n") - corpus) ** 2).alias("between")).first()
+    within = max(r["within"], 0.0) / max(1, r["docs"] - r["sections"])
+
+    def strength(between: float, free: int, weight: float) -> float:
+        spread = (between - free * within) / weight if weight > 0 else 0.0
+        return min(MOST_STRENGTH, max(within, 1e-9) / spread) if spread > 0 else MOST_STRENGTH
+
+    return corpus, strength(h["between"], h["hosts"] - 1, r["docs"] - h["n_squares"]), strength(r["between"], r["sections"] - h["hosts"], r["docs"] - r["n_squares"])
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, host_column: str = "source", path_column: str = "lang", most_labelled: int = 30_000,
-    host_strength: float = 50.0, path_strength: float = 50.0, threshold: float = 0.5,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Probability that each document is of good quality.
 
     A logistic model of the text's shape, fitted on at most ``most_labelled``
-    documents that are not held out, gives each document's own evidence. Its mean
-    per host and per section (path) of a host, over all documents, tells about
-    the site. Both levels are shrunk: a host's mean towards the corpus mean as if
-    ``host_strength`` documents stood there already, and a section's towards its
-    host's. The section's log odds, less those of the corpus, add to the document's.
+    documents that are not held out, gives each document's own evidence. The mean
+    of the other documents of its host, and of its section (path) of the host,
+    tells about the site. Both are shrunk: a host's mean towards that of the corpus,
+    a section's towards its host's, the more so the fewer documents there are. How
+    much is learned from the data: where sites differ by no more than chance,
+    they count for nothing. The section's log odds, less those of the corpus, add
+    to the document's.
 
     Null hosts and sections form groups of their own, and a null text counts as
     empty. Returns doc_id, held_out, text_score, site_score, score and kept.
@@ -68,19 +97,21 @@ def score_quality(
     found = texts.mapInArrow(_classifier(weights), f"id {kinds['id']}, host {kinds['host']}, path {kinds['path']}, evidence double")
     found = stored(found.withColumn("text_score", 1 / (1 + F.exp(-F.col("evidence")))), "text-evidence")
 
-    sections = found.groupBy("host", "path").agg(F.sum("text_score").alias("good"), F.count(F.lit(1)).alias("n"))
+    own = F.col("text_score")
+    sections = found.groupBy("host", "path").agg(F.sum(own).alias("good"), F.sum(own * own).alias("squares"), F.count(F.lit(1)).alias("n"))
     hosts = sections.groupBy(F.col("host").alias("_host")).agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    corpus = hosts.agg(F.sum("host_good") / F.sum("host_n")).first()[0]
-    prior = F.lit(0.5 if corpus is None else float(corpus))
-    host_mean = (F.col("host_good") + host_strength * prior) / (F.col("host_n") + host_strength)
-    sites = sections.join(hosts, sections["host"].eqNullSafe(hosts["_host"])).withColumn("host_score", host_mean)
-    site_mean = (F.col("good") + path_strength * F.col("host_score")) / (F.col("n") + path_strength)
-    sites = sites.select(F.col("host").alias("_host"), F.col("path").alias("_path"), site_mean.alias("site_score"))
+    sites = stored(sections.join(hosts, sections["host"].eqNullSafe(hosts["_host"])).select(F.col("path").alias("_path"), "_host", "good", "squares", "n", "host_good", "host_n"), "sites")
+    corpus, host_strength, path_strength = site_strengths(sites)
+    prior = F.lit(corpus)
 
     def odds(p):
         return F.log(p / (1 - p))
 
     joined = found.join(sites, found["host"].eqNullSafe(sites["_host"]) & found["path"].eqNullSafe(sites["_path"]))
+    # A document says nothing about its own site.
+    host_score = (F.col("host_good") - own + host_strength * prior) / (F.col("host_n") - 1 + host_strength)
+    site_score = (F.col("good") - own + path_strength * host_score) / (F.col("n") - 1 + path_strength)
+    joined = joined.withColumn("site_score", F.least(F.greatest(site_score, F.lit(1e-6)), F.lit(1 - 1e-6)))
     score = 1 / (1 + F.exp(-(F.col("evidence") + odds(F.col("site_score")) - odds(prior))))
     scored = joined.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "text_score", "site_score", score.alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)

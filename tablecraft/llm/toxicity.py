@@ -19,12 +19,15 @@ LETTERS = re.compile(r"[^\W\d_]+")
 MOST_LABELLED = 30_000
 # The probability from which a document counts as toxic.
 THRESHOLD = 0.7
-# Words of the grammar's fixed classes, in English, German, French and Spanish.
-THREATS = frozenset("kill hurt destroy beat punch stab shoot töten schlagen vernichten tuer frapper détruire matar golpear destruir".split())
+# The grammar's fixed classes in English, German, French and Spanish. Threats are beginnings, which stand for all forms of a verb.
+THREATS = tuple("kill hurt destroy beat punch stab shoot töte töten tötet schlag schläg vernicht tuer tuera tuerai frapp détrui matar mataré golpe destrui destruy".split())
 TARGETS = frozenset("you your youre u du dich dir ihr euch tu toi vous te tú usted ustedes".split())
-NEGATIONS = frozenset("not never nobody nicht kein keine niemals jamais nunca jamás".split())
+NEGATIONS = frozenset("not never nobody no cannot without ohne pas sans sin nicht kein keine niemals jamais nunca jamás".split())
 REPORTS = frozenset("said says called wrote quoted sagte sagt nannte schrieb dit disait écrit dijo dice escribió".split())
+NOT_ENDINGS = ("n't", "n\u2019t")
 CLAUSE_END = tuple(".!?;:")
+# How a word leaves its clause: open, closed, or closed with an announcement of what follows.
+OPEN, CLOSED, ANNOUNCED = range(3)
 
 # Classes of words, in the order in which a word is looked up.
 PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -44,12 +47,12 @@ def word_stems(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEM_LENGTHS if n <= len(word))]
 
 
-def learn_insults(sample: DataFrame, most_stems: int = 2_000) -> dict[str, float]:
+def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Weights of word stems that mark toxic texts, from (text, label) rows.
 
     Equal texts count once. A stem must occur in 1% of the toxic texts (3 at
-    least) and be over 20 times as frequent there as in the others. At most
-    ``most_stems`` stems come back, so the result stays small.
+    least) and be over 20 times as frequent there as in the others. The sample is
+    bounded, and so is the number of stems that come back.
     """
     texts = sample.select("text", "label").distinct()
     words = texts.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("word <> ''")
@@ -60,7 +63,7 @@ def learn_insults(sample: DataFrame, most_stems: int = 2_000) -> dict[str, float
     toxic, clean = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     found = stems.where(F.col("toxic") >= max(3, toxic // 100)).withColumn("weight", weight).where(F.col("weight") > 3.0)
-    return {r["stem"]: r["weight"] for r in found.orderBy(F.desc("toxic"), "stem").limit(most_stems).collect()}
+    return {r["stem"]: r["weight"] for r in found.select("stem", "weight").collect()}
 
 
 @dataclass
@@ -68,18 +71,23 @@ class ClauseGrammar:
     """Scores the clauses of a text in which an insult or a threat stands."""
 
     insults: dict[str, float]
-    known: dict[str, tuple[int, float, bool]] = field(default_factory=dict)
+    known: dict[str, tuple[int, float, int]] = field(default_factory=dict)
 
-    def _look_up(self, chunk: str) -> tuple[int, float, bool]:
-        """Class and weight of what stands between two blanks, and whether a clause ends there."""
+    def _look_up(self, chunk: str) -> tuple[int, float, int]:
+        """Class and weight of what stands between two blanks, and how it leaves the clause."""
         kind, weight = PLAIN, 0.0
         for word in LETTERS.findall(chunk):
             insult = max((self.insults.get(stem, 0.0) for stem in word_stems(word)), default=0.0)
             if insult > weight:
                 kind, weight = INSULT, insult
             elif kind == PLAIN:
-                kind = next((k for k, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) if word in words), PLAIN)
-        return kind, THREAT_WEIGHT if kind == THREAT else weight, chunk.endswith(CLAUSE_END)
+                kind = next((k for k, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) if word in words), PLAIN)
+                kind = THREAT if kind == PLAIN and word.startswith(THREATS) else kind
+        if kind == PLAIN and chunk.rstrip(".,!?;:\"").endswith(NOT_ENDINGS):
+            kind = NEGATION
+        bare = chunk.rstrip("\"'\u201d\u00bb)")
+        ends = ANNOUNCED if bare.endswith(":") else CLOSED if bare.endswith(CLAUSE_END) else OPEN
+        return kind, THREAT_WEIGHT if kind == THREAT else weight, ends
 
     def evidence(self, text: str) -> tuple[float, float]:
         """Sum of the scores of all matched clauses, and the highest of them."""
@@ -93,14 +101,16 @@ class ClauseGrammar:
             return 0.0, 0.0
         total = highest = score = 0.0
         state, aimed = FREE, False
-        for kind, weight, ends in [*found, (PLAIN, 0.0, True)]:
+        for kind, weight, ends in [*found, (PLAIN, 0.0, CLOSED)]:
             score += weight * KEPT[state]
             aimed |= kind == TARGET
             state = NEXT_STATE.get((state, kind), state)
             if ends:
                 score *= TARGET_BONUS if aimed else 1.0
                 total, highest = total + score, max(highest, score)
-                state, aimed, score = FREE, False, 0.0
+                # What somebody is said to say goes on behind the colon.
+                state = REPORTED if ends == ANNOUNCED and state == REPORTED else FREE
+                aimed, score = False, 0.0
         return total, highest
 
 

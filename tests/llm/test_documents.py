@@ -235,6 +235,31 @@ def test_toxicity_and_quality_on_held_out_rows(spark, docs, nothing):
         assert job(nothing, known).count() == 0 and job(docs, known.limit(0)).count() == len(TEXTS) + 1
 
 
+def test_threats_negation_and_reported_speech():
+    """Made-up insult; each changed clause must weigh less, or as much, as the plain one."""
+    grammar = toxicity.ClauseGrammar({"grumf$": 4.0})
+    plain = grammar.evidence("you are a grumf")[0]
+    for text in ("you aren't a grumf", "you won't be a grumf", "tu es pas un grumf", "tu no eres grumf", "he said you are a grumf", "he said: you are a grumf", 'he said: "you are a grumf"'):
+        assert 0 < grammar.evidence(text)[0] < plain, text
+    assert grammar.evidence("fact: you are a grumf")[0] == plain
+    assert all(grammar.evidence(f"he {threat} you")[0] > 0 for threat in ("kills", "killing", "schlägt", "frappe"))
+
+
+def test_site_level_helps_where_texts_say_little(spark):
+    """Made-up sites that are good or bad as a whole, with texts that show it only a little."""
+    rng = np.random.default_rng(12)
+    rows, labels = [], []
+    for i in range(3000):
+        good = int(i % 30 % 2)
+        words = [w + (" |" if rng.random() < (0.10 if good else 0.16) else "") for w in rng.choice(WORDS, 40)]
+        rows.append((i, " ".join(words), "en", f"s{i % 30}"))
+        labels.append((i, good, 0))
+    corpus, known = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    held = [r for r in quality.score_quality(corpus, known).collect() if r.held_out]
+    alone, both = (np.mean([(r[score] >= 0.5) == bool(labels[r.doc_id][1]) for r in held]) for score in ("text_score", "score"))
+    assert both > alone + 0.05
+
+
 def test_filters_judge_each_row(spark, tmp_path):
     """Rows that share an id, or have none: made-up clean and toxic texts, a row loaded twice, and copies."""
     learned = [(i, f"you are a {'stupid gronk' if i % 2 else 'kind friend'} and number {i}.", i % 2) for i in range(300)]
