@@ -15,12 +15,15 @@ from tablecraft.sources.tables import stored, table
 
 # Radii of the tree's levels on the unit sphere: each half of the one above. The root covers everything.
 RADII = (2.0, 1.0, 0.5, 0.25)
-SLACK = 1e-9
+# More than rounding can add to a distance, also to one near zero.
+SLACK = 1e-7
+# A centre's points are divided only where new centres cover at least this many of them each.
+LEAST_COVERED = 4
 
 
 @dataclass
 class CoverTree:
-    """Nested levels of centres. Each centre covers its points within the level's radius.
+    """Nested levels of centres over ``points``.
 
     ``centres[l]`` are positions of points, ``owner[l]`` gives each point's place
     among them, ``reach[l]`` the largest distance from a centre to its points, and
@@ -34,51 +37,85 @@ class CoverTree:
     parent: list[np.ndarray]
 
 
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a @ b.T
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
-
-
-def build_tree(points: np.ndarray) -> CoverTree:
-    """Cover tree of unit vectors; a centre stays a centre on all lower levels."""
-    n = len(points)
-    apart = distances(points, points)
-    tree = CoverTree(points, [np.zeros(1, np.int64)], [np.zeros(n, np.int64)], [apart[0].max(keepdims=True)], [np.zeros(1, np.int64)])
-    for radius in RADII[1:]:
-        above, owner, centres = tree.owner[-1], np.full(n, -1), []
-        for i in [*tree.centres[-1].tolist(), *range(n)]:
-            if owner[i] < 0:
-                owner[(owner < 0) & (above == above[i]) & (apart[i] <= radius)] = len(centres)
-                owner[i] = len(centres)
-                centres.append(i)
-        at = np.array(centres)
-        reach = np.zeros(len(at))
-        np.maximum.at(reach, owner, apart[np.arange(n), at[owner]])
-        tree.centres.append(at)
+    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosines(a, b)))
+
+
+def cover(points: np.ndarray) -> np.ndarray:
+    """Position of each unit vector's centre on each level of a cover tree, as one row per vector.
+
+    A centre stays one on all lower levels. Distances are measured from centres
+    only. Points that lie too far apart for a level's radius to gather them stay
+    with the centre they have.
+    """
+    paths = np.zeros((len(points), len(RADII)), np.int64)
+    undivided = np.zeros(len(points), bool)
+    for level, radius in enumerate(RADII[1:], start=1):
+        above = paths[:, level - 1]
+        paths[:, level] = above
+        order = np.argsort(above, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(above[order])) + 1):
+            centre = above[members[0]]
+            if undivided[centre] or len(members) < 2 * LEAST_COVERED:
+                continue
+            left, found = np.concatenate([[centre], members[members != centre]]), []
+            while len(left) and len(found) < len(members) // LEAST_COVERED:
+                near = distances(points[left], points[left[:1]])[:, 0] <= radius
+                near[0] = True
+                found.append(left[near])
+                left = left[~near]
+            if len(left):
+                undivided[centre] = True
+                continue
+            for some in found:
+                paths[some, level] = some[0]
+    return paths
+
+
+def tree_of(points: np.ndarray, paths: np.ndarray) -> CoverTree:
+    """The tree that ``paths`` describes, without a search for centres."""
+    tree = CoverTree(points, [], [], [], [])
+    for level in range(paths.shape[1]):
+        centres, owner = np.unique(paths[:, level], return_inverse=True)
+        away = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * np.einsum("ij,ij->i", points, points[paths[:, level]])))
+        reach = np.zeros(len(centres))
+        np.maximum.at(reach, owner, away)
+        tree.parent.append(tree.owner[-1][centres] if level else np.zeros(1, np.int64))
+        tree.centres.append(centres)
         tree.owner.append(owner)
         tree.reach.append(reach)
-        tree.parent.append(above[at])
     return tree
 
 
 def close_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all point pairs with at least this cosine, by going down both trees at once.
 
-    A pair of centres is given up where even their nearest points must lie too far apart.
+    A pair of centres is given up where even their nearest points must lie too
+    far apart. Only points below the pairs that are left are compared.
     """
-    most = np.sqrt(2.0 - 2.0 * cosine)
+    most = np.sqrt(2.0 - 2.0 * cosine) + SLACK
     alive = np.ones((1, 1), bool)
     for level in range(len(RADII)):
         alive = alive[a.parent[level]][:, b.parent[level]]
         rows, columns = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
         gap = distances(a.points[a.centres[level][rows]], b.points[b.centres[level][columns]])
         gap -= a.reach[level][rows][:, None] + b.reach[level][columns][None, :]
-        alive[np.ix_(rows, columns)] &= gap <= most + SLACK
+        alive[np.ix_(rows, columns)] &= gap <= most
         if not alive.any():
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rows, columns = np.flatnonzero(alive.any(1)[a.owner[-1]]), np.flatnonzero(alive.any(0)[b.owner[-1]])
-    near = alive[np.ix_(a.owner[-1][rows], b.owner[-1][columns])] & (a.points[rows] @ b.points[columns].T >= cosine)
-    i, j = np.nonzero(near)
-    return rows[i], columns[j]
+            break
+    order = np.argsort(a.owner[-1], kind="stable")
+    ends = np.cumsum(np.bincount(a.owner[-1], minlength=len(alive)))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for centre in np.flatnonzero(alive.any(1)):
+        rows = order[ends[centre - 1] if centre else 0: ends[centre]]
+        columns = np.flatnonzero(alive[centre][b.owner[-1]])
+        i, j = np.nonzero(cosines(a.points[rows], b.points[columns]) >= cosine)
+        found.append((rows[i], columns[j]))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -91,11 +128,17 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 
 @dataclass
 class Cells:
-    """Centres of each group's cells, with how far their vectors reach and how many blocks each cell fills."""
+    """Cells of one group's vectors: their centres, how far their vectors reach, and how many blocks they fill."""
+
+    centres: np.ndarray
+    reach: np.ndarray
+    blocks: np.ndarray
 
-    centres: dict[tuple[int, int], np.ndarray]
-    reach: dict[tuple[int, int, int], float]
-    blocks: dict[tuple[int, int, int], int]
+    def near(self, cell: int, most: float) -> np.ndarray:
+        """Cells that may hold a vector within ``most`` of one in ``cell``, itself included."""
+        gap = distances(self.centres, self.centres[[cell]])[:, 0] - self.reach - self.reach[cell]
+        gap[cell] = 0.0
+        return np.flatnonzero((gap <= most + SLACK) & (self.blocks > 0))
 
 
 def _in_groups(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
@@ -109,64 +152,55 @@ def _in_groups(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], np.ndar
 def _assign(centres: dict[tuple[int, int], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, away = np.zeros(batch.num_rows, np.int64), np.full(batch.num_rows, 2.0)
+            cell, away = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for key, at, units in _in_groups(batch):
-                if key in centres:
-                    apart = distances(units, centres[key])
-                    cell[at], away[at] = apart.argmin(1), apart.min(1)
+                # A few rows at a time: a large group has thousands of centres.
+                for start in range(0, len(at) if key in centres else 0, 256):
+                    apart = distances(units[start: start + 256], centres[key])
+                    cell[at[start: start + 256]], away[at[start: start + 256]] = apart.argmin(1), apart.min(1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(away)], names=[*batch.schema.names, "cell", "away"])
 
     return run
 
 
-def _partners(cells: Cells, cosine: float):
-    """For each vector the pairs of blocks it must be compared in."""
-    most = np.sqrt(2.0 - 2.0 * cosine) + SLACK
-    near: dict[tuple[int, int, int], list[int]] = {}
-    in_group: dict[tuple[int, int], list[int]] = {}
-    for label, width, cell in cells.blocks:
-        in_group.setdefault((label, width), []).append(cell)
-    for label, width, cell in cells.blocks:
-        others = in_group[label, width]
-        at = cells.centres.get((label, width))
-        near[label, width, cell] = [
-            c for c in others
-            if at is None or c == cell
-            or distances(at[[cell]], at[[c]])[0, 0] - cells.reach[label, width, cell] - cells.reach[label, width, c] <= most
-        ]
+def _plant(cells: dict[tuple[int, int], Cells], cosine: float):
+    """Builds the cover tree of one block, and names the pairs of blocks it takes part in."""
+    most = np.sqrt(2.0 - 2.0 * cosine)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = []
-            for node, label, width, cell in zip(*(batch.column(c).to_pylist() for c in ("node", "label", "width", "cell")), strict=True):
-                own = f"{cell}.{node % cells.blocks[label, width, cell]}"
-                others = (f"{c}.{b}" for c in near[label, width, cell] for b in range(cells.blocks[label, width, c]))
-                pairs.append([f"{label}/{width}/{min(own, o)}/{max(own, o)}" for o in others])
-            own_block = [f"{c}.{n % cells.blocks[k, w, c]}" for n, k, w, c in zip(*(batch.column(x).to_pylist() for x in ("node", "label", "width", "cell")), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("copies"), batch.column("vector"), pa.array(own_block, pa.string()), pa.array(pairs, pa.list_(pa.string()))],
-                names=["node", "copies", "vector", "block", "pairs"],
-            )
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        label, width, cell, part = (k.as_py() for k in key)
+        group = group.combine_chunks().sort_by("node")
+        own, known = (cell, part), cells.get((label, width))
+        others = [(int(c), b) for c in known.near(cell, most) for b in range(known.blocks[c])] if known else [own]
+        pairs = [f"{label}/{width}/" + "/".join(f"{c}.{b}" for c, b in sorted((own, other))) for other in others]
+        n = group.num_rows
+        paths = cover(unit_rows(group.column("vector").chunk(0)))
+        return pa.table({
+            "node": group.column("node"), "copies": group.column("copies"), "vector": group.column("vector"),
+            "path": pa.array(list(paths), pa.list_(pa.int64())), "block": pa.array([f"{cell}.{part}"] * n, pa.string()),
+            "pairs": pa.array([pairs] * n, pa.list_(pa.string())),
+        })
 
     return run
 
 
 def _compare(cosine: float):
-    def run(group: pa.Table) -> pa.Table:
+    def run(key: tuple, group: pa.Table) -> pa.Table:
         """Per vector of two blocks: how many vectors it links to, and one linked vector that joins it to its component here."""
+        first, second = key[0].as_py().split("/")[-2:]
         group = group.combine_chunks().sort_by([("block", "ascending"), ("node", "ascending")])
         nodes, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
-        blocks = np.array(group.column("block").to_pylist())
         units = unit_rows(group.column("vector").chunk(0))
-        split = int(np.searchsorted(blocks, blocks[-1]))
-        if split:
-            i, j = close_pairs(build_tree(units[:split]), build_tree(units[split:]), cosine)
-            j = j + split
-            i, j = np.concatenate([i, j]), np.concatenate([j, i])
-        elif "/".join(group.column("pair")[0].as_py().split("/")[2:]) == f"{blocks[0]}/{blocks[0]}":
-            tree = build_tree(units)
+        paths = group.column("path").chunk(0).flatten().to_numpy().reshape(len(nodes), -1)
+        blocks = group.column("block").to_numpy(zero_copy_only=False)
+        split = int((blocks == blocks[0]).sum())
+        if first == second:
+            tree = tree_of(units, paths)
             i, j = close_pairs(tree, tree, cosine)
             i, j = i[i != j], j[i != j]
+        elif split < len(nodes):
+            i, j = close_pairs(tree_of(units[:split], paths[:split]), tree_of(units[split:], paths[split:]), cosine)
+            i, j = np.concatenate([i, j + split]), np.concatenate([j + split, i])
         else:  # the other block of this pair holds no vector
             i = j = np.zeros(0, np.int64)
         links = np.zeros(len(nodes), np.int64)
@@ -193,9 +227,9 @@ def vector_links(
     Equal vectors are compared once. The rest is cut into cells around centres
     drawn from at most about ``most_sampled`` vectors, and cells into blocks of
     about ``block_rows``. Pairs of cells whose covering radii rule out a link are
-    never compared. Each other pair of blocks is one task's work: it walks down
-    both blocks' cover trees and returns a link count and a root per vector,
-    never the pairs themselves. Every vector is compared exactly; the sample only
+    never compared. Each block's cover tree is built once and travels with its
+    vectors. A pair of blocks is one task's work: it walks down both trees and
+    returns a link count and a root per vector, never the pairs themselves. Every vector is compared exactly; the sample only
     places the centres.
 
     Vectors that are null, zero, or hold null or non-finite components, and
@@ -209,23 +243,33 @@ def vector_links(
     nodes = rows.where("sound").groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(nodes.where("node IS NOT NULL").withColumn("width", F.size("vector").cast("long")), "distinct-vectors")
 
-    counts = {(r["label"], r["width"]): r["count"] for r in nodes.groupBy("label", "width").count().orderBy(F.desc("count")).limit(most_sampled).collect()}
+    # Only groups of more than one block are cut into cells, so what the driver holds is a small share of the rows.
+    groups = nodes.groupBy("label", "width").count().where(F.col("count") > block_rows)
+    counts = {(r["label"], r["width"]): r["count"] for r in groups.collect()}
     share = min(1.0, most_sampled / max(1, sum(counts.values())))
-    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).orderBy("node").limit(2 * most_sampled)
-    centres: dict[tuple[int, int], np.ndarray] = {}
+    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    drawn = drawn.join(groups.select("label", "width"), ["label", "width"], "left_semi").orderBy("node").limit(2 * most_sampled)
+    # A group that the sample misses is one cell.
+    centres = {key: np.zeros((1, key[1])) for key in counts}
     for batch in drawn.select("label", "width", "vector").toArrow().combine_chunks().to_batches():
         for key, _, units in _in_groups(batch):
-            centres[key] = units[: -(-counts.get(key, 1) // block_rows)]
-    placed = nodes.mapInArrow(_assign(centres), f"{_columns(nodes)}, cell long, away double")
-    placed = stored(placed, "vector-cells")
-    cells = Cells(centres, {}, {})
-    for r in placed.groupBy("label", "width", "cell").agg(F.max("away").alias("reach"), F.count(F.lit(1)).alias("n")).collect():
-        key = (r["label"], r["width"], r["cell"])
-        cells.reach[key], cells.blocks[key] = r["reach"], -(-r["n"] // block_rows)
+            centres[key] = units[: -(-counts[key] // block_rows)]
+    placed = stored(nodes.mapInArrow(_assign(centres), f"{_columns(nodes)}, cell long, away double"), "vector-cells")
+    sizes = placed.groupBy("label", "width", "cell").agg(F.max("away").alias("reach"), F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    sizes = stored(sizes, "cell-sizes")
+    cells = {key: Cells(at, np.zeros(len(at)), np.zeros(len(at), np.int64)) for key, at in centres.items()}
+    for r in sizes.join(groups.select("label", "width"), ["label", "width"], "left_semi").collect():
+        group = cells[r["label"], r["width"]]
+        group.reach[r["cell"]], group.blocks[r["cell"]] = r["reach"], r["blocks"]
 
     vector_type = nodes.schema["vector"].dataType.simpleString()
-    shared = placed.mapInArrow(_partners(cells, cosine), f"node long, copies long, vector {vector_type}, block string, pairs array<string>")
-    compared = shared.select("node", "copies", "vector", "block", F.explode("pairs").alias("pair")).groupBy("pair").applyInArrow(_compare(cosine), "node long, links long, root long")
+    parts = placed.join(sizes.select("label", "width", "cell", "blocks"), ["label", "width", "cell"])
+    parts = parts.withColumn("part", F.pmod(F.xxhash64("node"), "blocks")).select("label", "width", "cell", "part", "node", "copies", "vector")
+    planted = parts.groupBy("label", "width", "cell", "part").applyInArrow(
+        _plant(cells, cosine), f"node long, copies long, vector {vector_type}, path array<long>, block string, pairs array<string>"
+    )
+    paired = planted.select("node", "copies", "vector", "path", "block", F.explode("pairs").alias("pair"))
+    compared = paired.groupBy("pair").applyInArrow(_compare(cosine), "node long, links long, root long")
     compared = stored(compared.groupBy("node", "root").agg(F.sum("links").alias("links")), "vector-links")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -43,3 +43,25 @@ def test_vector_links(spark):
     for block in (1024, 16):
         assert sorted(map(tuple, similar_vectors.vector_links(frame, block_rows=block).collect())) == want
     assert similar_vectors.vector_links(frame.limit(0)).count() == 0
+
+
+def test_cover_trees_save_comparisons(monkeypatch):
+    """Clustered vectors need far fewer cosines than all pairs; scattered ones hardly more. Links are the same."""
+    rng = np.random.default_rng(3)
+    measured = []
+
+    def counted(a, b):
+        measured.append(len(a) * len(b))
+        return a @ b.T
+
+    monkeypatch.setattr(similar_vectors, "cosines", counted)
+    centres = rng.normal(size=(40, 64))
+    clustered = [centres[rng.integers(40, size=800)] + rng.normal(size=(800, 64)) * 0.2 for _ in range(2)]
+    scattered = [rng.normal(size=(800, 64)) for _ in range(2)]
+    for blocks, most in ((clustered, 0.25), (scattered, 1.5)):
+        units = [b / np.linalg.norm(b, axis=1, keepdims=True) for b in blocks]
+        measured.clear()
+        a, b = (similar_vectors.tree_of(u, similar_vectors.cover(u)) for u in units)
+        found = set(zip(*(x.tolist() for x in similar_vectors.close_pairs(a, b, 0.93)), strict=True))
+        assert sum(measured) < most * 800 * 800
+        assert found == set(zip(*(x.tolist() for x in np.nonzero(units[0] @ units[1].T >= 0.93)), strict=True))
