@@ -77,11 +77,17 @@ DIGIT_WORDS = {
     for digit, word in enumerate(words.split())
 }
 SPELLED = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
+# "At" and "dot" as words in English, French, Spanish and German. "At" and "point" are common words too ("at this point"),
+# so a bare "at" needs one of the other words behind it.
+SAID_AT, SAID_DOT, CLEAR_DOT = "arroba|arobase", "dot|point|punto|punkt", "dot|punto|punkt"
 # What may be a disguise: each alternative is one transducer, and its output replaces the match.
 DISGUISES = re.compile(
     rf"""
-    (?P<at>   \ ?[\[({{<]\ ?(?:at|@)\ ?[\])}}>]\ ? | (?<=\w)(?:\ at\ |_at_|-at-)(?=[\w-]+(?:\ dot\ |_dot_|-dot-|\ ?[\[({{<]\ ?(?:dot|\.)\ ?[\])}}>]\ ?)\w) | (?<=\w)\ ?@\ ?(?=\w) )
-  | (?P<dot>  \ ?[\[({{<]\ ?(?:dot|\.)\ ?[\])}}>]\ ? | (?<=\w)(?:\ (?:dot|point|\.)\ |_dot_|-dot-)(?=\w) )
+    (?P<at>   \ ?[\[({{<]\ ?(?:at|@|{SAID_AT})\ ?[\])}}>]\ ?
+            | (?<=\w)(?:\ at\ |_at_|-at-)(?=[\w-]+(?:\ (?:{CLEAR_DOT})\ |_dot_|-dot-|\ ?[\[({{<]\ ?(?:{SAID_DOT}|\.)\ ?[\])}}>]\ ?)\w)
+            | (?<=\w)\ (?:{SAID_AT})\ (?=\w)
+            | (?<=\w)\ ?@\ ?(?=\w) )
+  | (?P<dot>  \ ?[\[({{<]\ ?(?:{SAID_DOT}|\.)\ ?[\])}}>]\ ? | (?<=\w)(?:\ (?:{SAID_DOT}|\.)\ |_dot_|-dot-)(?=\w) )
   | (?P<plus> \bplus\ (?=(?:{SPELLED}|[0-9])\b) )
   | (?P<run>  \b(?:{SPELLED})(?:[ ,-]{{1,2}}(?:{SPELLED}))*\b )
   | (?P<o>    (?<=[0-9])[oO](?=[0-9]) )
@@ -94,11 +100,11 @@ SPELLED_WORD = re.compile(SPELLED, re.I)
 LONE_DIGIT = re.compile(rf"(?<=[0-9]\.)(?:{SPELLED})\b|\b(?:{SPELLED})(?=\.[0-9])", re.I)
 # Signs that a text may hold a disguise at all: one for each alternative above, in lower case.
 # The dearer ones are searched only where a cheaper test has passed.
-BRACKETED = re.compile(r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]")
+BRACKETED = re.compile(rf"[\[({{<] ?(?:at|@|\.|{SAID_AT}|{SAID_DOT}) ?[\])}}>]")
 DOT_WORD = re.compile(r"[ _-]dot[ _-]")
 MIXED_DIGITS = re.compile(r"[0-9][oli][0-9]")
 SPACED_AT = re.compile(r" @ ?\w|\w ?@ ")
-SPACED_DOT = re.compile(r"\w (?:point|\.) \w")
+SPACED_DOT = re.compile(r"\w (?:point|punto|punkt|\.) \w")
 PLUS_WORD = re.compile(rf"\bplus (?:{SPELLED}|[0-9])\b")
 SPELLED_PAIR = re.compile(rf"\b(?:{SPELLED})[ ,-]{{1,2}}(?:{SPELLED})\b")
 LETTER_DOT_DIGIT = re.compile(r"\.(?:(?<=[0-9]\.)[^\W\d_]|(?<=[^\W\d_]\.)[0-9])")
@@ -111,7 +117,8 @@ def may_be_disguised(text: str) -> bool:
         or "@" in low and SPACED_AT.search(low)
         or BRACKETED.search(low)
         or MIXED_DIGITS.search(low)
-        or (" point " in low or " . " in low) and SPACED_DOT.search(low)
+        or (" . " in low or " point " in low or " punto " in low or " punkt " in low) and SPACED_DOT.search(low)
+        or "arroba" in low or "arobase" in low
         or "plus " in low and PLUS_WORD.search(low)
         or LETTER_DOT_DIGIT.search(low) and LONE_DIGIT.search(low)
         or SPELLED_PAIR.search(low)

@@ -202,6 +202,7 @@ def test_disguised_identifier_around_an_open_piece(text, piece):
 
 @pytest.mark.parametrize("text", [
     "jane(at)example.com", "jane at example dot com", "jane_at_example_dot_com", "jane-at-example-dot-com", "jane @ example.com", "jane@ example.com",
+    "jane arroba example punto com", "jane at example punkt de", "jane [arobase] example [point] fr", "jane arobase example.fr",
     "jane@example[.]com", "jane@example dot com", "jane@example point com", "jane@example . com", "jane@example_dot_com", "jane@example-dot-com",
     "192 . 168 . 0 . 1", "192 point 168 point 0 point 1", "plus 1 555 123 4567", "plus one@example.com", "+1 555 123 45 six seven",
     "10.zero.0.1", "10.0.0.One", "Zero.0.0.1", "1O1.0.0.1", "10.0.0.1l1", "+1 555 123 \u017fix \u017feven",
