@@ -15,8 +15,6 @@ Rule = tuple[str, str]
 PAGE_RULES: tuple[Rule, ...] = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 LONGEST_GRAM = 5
-# Strings seen less often than this teach nothing about the next URL.
-LEAST_SEEN = 2
 # A string is frequent where it makes up this share of all positions, so at most
 # 1 / FREQUENT_SHARE strings of each length can be.
 FREQUENT_SHARE = 1e-5
@@ -58,21 +56,21 @@ def url_model(urls: DataFrame) -> DataFrame:
     """Log-probability ratios of characters after their context, from (address, accepted) rows.
 
     Two variable-order Markov models, of accepted and of rejected URLs, smooth
-    each context's counts with the next shorter context. Strings seen only once
-    fall back to it; all others are kept, so the model grows with the URLs. ``gain`` is what a string adds to the ratio of its own
-    ending, so the gains of all strings that end at a position sum up to the
-    ratio of the longest kept one. ``frequent`` marks the strings whose number is bounded.
+    each context's counts with the next shorter context, which also discounts
+    strings seen once. Every string is kept, so the model grows with the URLs.
+    ``gain`` is what a string adds to the ratio of its own ending, so the gains of
+    all strings that end at a position sum up to the ratio of the longest known one. ``frequent`` marks the strings whose number is bounded.
     """
     grams = urls.select("accepted", F.explode(_grams(F.col("address"))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum(F.col("accepted").cast("long")).alias("yes"), F.sum((~F.col("accepted")).cast("long")).alias("no"))
     counts = stored(counts.withColumn("length", F.length("gram")), "grams")
     total = counts.where("length = 1").agg(F.coalesce(F.sum(F.col("yes") + F.col("no")), F.lit(0))).first()[0]
     seen_often = (F.col("yes") + F.col("no") >= total * FREQUENT_SHARE).alias("frequent")
-    kept = counts.where(F.col("yes") + F.col("no") >= LEAST_SEEN).select("*", seen_often)
+    counted = counts.select("*", seen_often)
 
     levels: list[DataFrame] = []
     for length in range(1, LONGEST_GRAM + 1):
-        own = kept.where(F.col("length") == length)
+        own = counted.where(F.col("length") == length)
         context = F.substring("gram", 1, length - 1)
         seen = counts.where(F.col("length") == length).groupBy(context.alias("context")).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
         own = own.withColumn("context", context).join(seen, "context")
