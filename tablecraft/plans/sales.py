@@ -26,7 +26,7 @@ from tablecraft.operators.relational import (
     top_k,
     union_tagged,
 )
-from tablecraft.sources.tables import table
+from tablecraft.sources.tables import dealt, table
 
 # Fixed countries of the two named continents; every other value (NULL and other
 # spellings included) belongs to the default group.
@@ -158,16 +158,18 @@ def category_product_sales(spark: SparkSession, folder: str, year: int = 1997) -
 def category_product_sales_distinct(spark: SparkSession, folder: str, year: int = 1997) -> DataFrame:
     """As ``category_product_sales`` with repeated order lines counted once.
 
-    The de-duplication groups by columns that include ``order_id``; it follows
-    the join on ``order_id``, so it reuses that hash partitioning.
+    Lines are reduced before they get their product's name, when they are a few
+    numbers each, and in tasks whose size doesn't grow with the table.
     """
+    orders = distinct_orders(table(spark, folder, "order_headers").where(in_date_range("order_date", f"{year}-01-01", f"{year}-12-31")).select("order_id"))
+    details = table(spark, folder, "order_details")
+    line = ["order_id", "product_id", "unit_price", "quantity", "discount"]
+    lines = dealt(details.select(line).join(orders, "order_id"), details.count(), "order_id").dropDuplicates(line)
+    lines = lines.withColumn("extended_price", F.round(line_net(), 2))
+    products = table(spark, folder, "products").select("product_id", "product_name", "category_id").dropDuplicates(["product_id", "product_name"])
     categories = table(spark, folder, "categories").select("category_id", "category_name")
-    lines = _year_lines(spark, folder, "order_date", year, []).withColumn("extended_price", F.round(line_net(), 2))
-    distinct_lines = lines.dropDuplicates(
-        ["order_id", "product_id", "product_name", "unit_price", "quantity", "discount", "extended_price"]
-    )
     return (
-        distinct_lines.join(categories, "category_id")
+        lines.join(products, "product_id").join(categories, "category_id")
         .groupBy("category_id", "category_name", "product_name")
         .agg(F.sum("extended_price").cast("double").alias("product_sales"))
     )
