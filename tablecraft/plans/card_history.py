@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.sources.tables import stored, table
+from tablecraft.sources.tables import dealt, stored, table
 
 DAY = 86_400
 
@@ -26,6 +26,7 @@ def card_history(transactions: DataFrame, span: int = DAY) -> DataFrame:
     own = times.select("card1", "t", F.col("t").alias("at"), "n", "amount", F.lit(False).alias("probe"))
     probes = times.select("card1", "t", (F.col("t") - span).alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("decimal(38,8)").alias("amount"), F.lit(True).alias("probe"))
     events = own.unionByName(probes).withColumn("block", F.floor(F.col("at") / span))
+    events = dealt(events, 2 * times.count(), "card1", "block")
     whole = Window.partitionBy("card1", "block")
     before = whole.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
 
