@@ -1,13 +1,17 @@
 """Pictures, ranks, word order and category vectors against plain loops and made-up cases with a known answer."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.plans import classify, graph
 from tablecraft.plans.classify import classify_by_word_order
 from tablecraft.plans.fraud import category_vectors
 from tablecraft.plans.graph import link_ranks
 from tablecraft.plans.images import ConvolutionNetwork, classify_pictures
+from tablecraft.sources.tables import dealt, stored
 
 
 def plain_resize(old, side):
@@ -92,3 +96,26 @@ def test_levels_that_mean_the_same_lie_close(spark):
     a, b, c = (np.array(found["product_cd", level].vector) for level in "ABC")
     assert len(a) == round(1.6 * 3**0.56) and np.linalg.norm(a - b) < np.linalg.norm(a - c) / 2
     assert found["card4", "Missing"].row_count == sum(found["product_cd", level].row_count for level in "ABC")
+
+
+def test_tasks_that_rank_nodes_grow_in_number_and_not_in_size(spark, small_dir, monkeypatch):
+    files = {}
+
+    def counted(df, purpose):
+        files[purpose] = df.rdd.getNumPartitions()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(graph, "stored", counted)
+    monkeypatch.setattr(graph, "dealt", partial(dealt, task_rows=20), raising=False)
+    ranks = graph.rank_registry_nodes(spark, small_dir)
+    rows = ranks.count()
+    assert ranks.agg(F.avg("rank")).first()[0] == pytest.approx(1) and min(files["ranked-nodes"], files["rank-sums"]) >= rows // 20 > 8
+
+
+def test_word_pairs_are_counted_once_and_not_kept_as_text(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(classify, "stored", lambda df, purpose: kept.append(df) or stored(df, purpose))
+    rows = [(i, ["a", "b"] if i % 2 else ["b", "a"], i % 2, i > 30) for i in range(40)]
+    found = classify_by_word_order(spark.createDataFrame(rows, "doc_id long, tokens array<string>, label int, is_test boolean")).collect()
+    assert len(found) == 9 and all(r.prediction == r.label for r in found)
+    assert [df.columns for df in kept] == [["doc_id", "label", "features", "is_test"]]
