@@ -41,3 +41,17 @@ def test_rare_words_count_like_common_ones(spark, toks, common):
 
 def test_tasks_grow_with_the_table(spark):
     assert dealt(spark.range(100), 100, "id", task_rows=5).rdd.getNumPartitions() == 20
+
+
+def test_terms_are_not_sent_to_their_buckets(spark, toks, monkeypatch):
+    """Nearly every word starts terms of its own, so joining them by shuffle would send the corpus many times over."""
+    plans, collect = [], type(toks).collect
+    monkeypatch.setattr(type(toks), "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    monkeypatch.setattr(ops, "stored", lambda df, purpose: spark.createDataFrame(collect(df), df.schema))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert ops.top_term_vocabulary(toks, words=1, grams=1, sizes=(2,), buckets=4, first_look=1) == ["a", "a b"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = [p for p in plans if "LeftSemi" in p]
+    assert joined and not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in joined)
