@@ -30,6 +30,26 @@ def test_top_terms_are_exact_with_shared_buckets(toks, buckets):
     assert ops.top_term_vocabulary(toks, 2, 2, buckets=buckets, first_look=2) == want
 
 
+def test_only_the_fullest_buckets_are_read_again(toks, monkeypatch):
+    """The table of all buckets has millions of rows, of which a few for each size are needed."""
+    kept, store = [], ops.stored
+    monkeypatch.setattr(ops, "stored", lambda df, purpose: kept.append(store(df, purpose)) or kept[-1])
+    assert ops.top_term_vocabulary(toks, 1, 1, first_look=2) == ["a", "a b", "a b c", "a b c a"]
+    assert [df.count() for df in kept] == [2 * 4]
+
+
+def test_terms_are_counted_without_words_they_lack(spark):
+    """Made-up tokens, some with spaces or empty, and a document that comes twice."""
+    docs = [(1, "a x b a b y z a".split()), (1, "a x b a b y z a".split()), (2, ["a b", "c", "", "a"]), (3, []), (None, ["b", "x", "y", "a"]), (4, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, tokens array<string>")
+    vocabulary = ["a", "a b", "b a", "a b c", " a"]
+    kept = [r.tokens for r in ops.words_of_terms(frame, vocabulary).collect()]
+    assert kept == ["a x b a b y a".split()] * 2 + [["a b", "c", "", "a"], [], ["b", "x", "a"], None]
+    found = [(r.doc_id, list(r.counts)) for r in ops.term_count_features(frame.where("tokens IS NOT NULL"), vocabulary).collect()]
+    assert found == [(1, [3, 1, 1, 0, 0])] * 2 + [(2, [1, 1, 0, 1, 1]), (3, [0] * 5), (None, [1, 0, 0, 0, 0])]
+    assert [list(r.counts) for r in ops.term_count_features(frame, []).collect()] == [[]] * len(docs)
+
+
 @pytest.mark.parametrize("common", [0, 1, 100])
 def test_rare_words_count_like_common_ones(spark, toks, common):
     vectors = {"a": [1.0, 2.0], "b": [0.5, 0.0], "c": [-4.0, 1.0]}
