@@ -75,3 +75,22 @@ def test_terms_are_not_sent_to_their_buckets(spark, toks, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joined = [p for p in plans if "LeftSemi" in p]
     assert joined and not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in joined)
+
+
+def test_sequences_are_made_in_tasks_of_bounded_size(spark):
+    """Made-up documents: one id comes twice, one is null, and two have no tokens."""
+    docs = [(1, ["a", "b"]), (1, ["c", "a"]), (None, ["b"]), (4, None), (5, [])]
+    toks = spark.createDataFrame(docs, "doc_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([("b", 2), ("a", 1)], "token string, rank int")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        ids = ops.encode_ids(toks, vocabulary, task_tokens=1)
+        decoded = ops.decode_ids(ids, vocabulary)
+        assert decoded.rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert {r.doc_id: list(r.ids) for r in ids.collect()} == {1: [1, 2, 4, 4, 5], None: [1, 5], 4: [1], 5: [1]}
+    assert {r.doc_id: r.text for r in decoded.collect()} == {1: "? ? a a b", None: "? b", 4: "?", 5: "?"}
+    odd = spark.createDataFrame([(1, [0, 3, 4, 6, None]), (2, []), (3, None)], "doc_id long, ids array<int>")
+    assert [r.text for r in ops.decode_ids(odd, vocabulary).collect()] == ["? ? a ? ?", "", ""]
+    assert [r.text for r in ops.decode_ids(odd, vocabulary.limit(0)).collect()] == ["? ? ? ? ?", "", ""]
