@@ -94,3 +94,16 @@ def test_sequences_are_made_in_tasks_of_bounded_size(spark):
     odd = spark.createDataFrame([(1, [0, 3, 4, 6, None]), (2, []), (3, None)], "doc_id long, ids array<int>")
     assert [r.text for r in ops.decode_ids(odd, vocabulary).collect()] == ["? ? a ? ?", "", ""]
     assert [r.text for r in ops.decode_ids(odd, vocabulary.limit(0)).collect()] == ["? ? ? ? ?", "", ""]
+
+
+@pytest.mark.parametrize("common", [0, 1, 100])
+def test_means_read_documents_once(spark, common):
+    """Made-up documents: one id comes twice, one is null, and some have no tokens; one token has two vectors."""
+    docs = [(1, ["a", "b"]), (1, ["a", "x"]), (None, ["b"]), (4, None), (5, []), (6, ["x"])]
+    toks = spark.createDataFrame(docs, "doc_id long, tokens array<string>")
+    vectors = spark.createDataFrame([("a", 1, [1.0, 2.0]), ("a", 1, [3.0, 0.0]), ("b", 2, [4.0, None])], "token string, rank int, vector array<float>")
+    means = ops.mean_token_vectors(toks, vectors, 2, common=common)
+    found = sorted((r.doc_id, list(r.vector)) for r in means.collect())
+    assert found == [(1, [3.0, 1.0]), (1, [3.0, 1.0]), (4, [0.0, 0.0]), (5, [0.0, 0.0]), (6, [0.0, 0.0])]
+    if common == 100:
+        assert means._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
